@@ -21,8 +21,8 @@ def rate_aggregates(rate: Column) -> list[Column]:
     ]
 
 
-def rate_stats(ticks: DataFrame, by: Sequence[str | Column] = (), rate_col: str = "rate") -> DataFrame:
-    """``average_rate``, ``min_rate`` and ``max_rate`` of the float rate per ``by`` and currency.
+def rate_stats(ticks: DataFrame, by: Sequence[str] = (), rate_col: str = "rate") -> DataFrame:
+    """``average_rate``, ``min_rate`` and ``max_rate`` of the float rate per ``by`` columns and currency.
 
     The rate text is narrowed to a 32-bit float first. Repeats count, a
     currency whose rates are all junk gives a row of nulls, and a null
@@ -30,7 +30,9 @@ def rate_stats(ticks: DataFrame, by: Sequence[str | Column] = (), rate_col: str
     side, so a hot currency costs one buffer per task before the shuffle.
     """
     keys = list(by) + ["currency"]
-    return ticks.groupBy(*keys).agg(*rate_aggregates(float_rate(F.col(rate_col))))
+    # The float is computed once per row in a projection, not once per aggregate.
+    typed = ticks.select(*keys, float_rate(F.col(rate_col)).alias("_rate"))
+    return typed.groupBy(*keys).agg(*rate_aggregates(F.col("_rate")))
 
 
 def hourly_stats(lake: DataFrame) -> DataFrame:

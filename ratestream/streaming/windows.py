@@ -22,8 +22,9 @@ def hourly_stats_stream(ticks: DataFrame, tz: str = DEFAULT_TZ, grace: str = "10
     each window's start.
     """
     timed = ticks.where(F.col(time_col).isNotNull()).withWatermark(time_col, grace)
-    grouped = timed.groupBy(F.window(F.col(time_col), "1 hour").alias("window"), "currency")
-    stats = grouped.agg(*rate_aggregates(float_rate(F.col("rate"))))
+    typed = timed.select(time_col, "currency", float_rate(F.col("rate")).alias("_rate"))
+    grouped = typed.groupBy(F.window(F.col(time_col), "1 hour").alias("window"), "currency")
+    stats = grouped.agg(*rate_aggregates(F.col("_rate")))
     return stats.select(
         F.col("window.start").alias("window_start"),
         local_ntz(F.col("window.start"), tz).alias("hour_start"),
