@@ -9,6 +9,7 @@ from ratestream import DEFAULT_TZ
 from ratestream.functions.clock import instant
 from ratestream.operators import messages, stats, ticks
 from ratestream.plans import defaults
+from ratestream.plans.oracle import FLOAT_RATE
 from ratestream.session import run_folder
 from ratestream.sinks.lake import write_lake
 from ratestream.sources.lake import read_lake
@@ -66,6 +67,20 @@ def messages_to_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.hourly_stats_by_time(entries, DEFAULT_TZ, time_col="timestamp")
 
 
+MESSAGES_TO_HOURLY_STATS_SQL = f"""
+WITH objs AS (SELECT "timestamp" AS t, decode(value) AS v FROM rate_messages
+              WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+entries AS (SELECT t, e.key AS currency,
+                   CASE WHEN e.type = 'NULL' THEN NULL WHEN e.type = 'VARCHAR' THEN e.value ->> '$'
+                        ELSE CAST(e.value AS VARCHAR) END AS rate
+            FROM objs, json_each(objs.v) e)
+SELECT date_trunc('hour', timezone('Asia/Jerusalem', t)) AS hour_start, currency,
+       avg(r) AS average_rate, min(r) AS min_rate, max(r) AS max_rate
+FROM (SELECT *, {FLOAT_RATE} AS r FROM entries)
+GROUP BY ALL
+"""
+
+
 def stamp_ingest_time(spark: SparkSession, folder: str, now: str = defaults.INGEST_NOW) -> DataFrame:
     """Snapshot ticks stamped with one ingest instant and filed under its local hour."""
     entries = ticks.snapshot_ticks(_records(spark, folder), keep=())

@@ -36,15 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name a folder every executor can reach
     (HDFS, object store). Only a local-mode session without the setting gets
-    a fresh temporary folder, so tests run without configuration.
+    a fresh temporary folder, so tests run without configuration. The
+    setting is applied to the SparkContext once, for ``DataFrame.checkpoint``.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    try:
+        root = spark.conf.get("spark.checkpoint.dir")
+    except Exception:
+        root = None
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
