@@ -177,6 +177,29 @@ def stats_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.reconcile(stored, stats.hourly_stats(_lake(spark, folder)))
 
 
+STATS_RECONCILIATION_SQL = f"""
+WITH lake AS ({HOURLY_RATE_STATS_SQL}),
+stored AS (SELECT * FROM stored_hour_stats WHERE hour_start IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY hour_start, currency ORDER BY id) = 1),
+j AS (SELECT coalesce(s.hour_start, l.hour_start) AS hour_start, coalesce(s.currency, l.currency) AS currency,
+             s.hour_start IS NOT NULL AS has_s, l.hour_start IS NOT NULL AS has_l,
+             s.average_rate AS sa, l.average_rate AS la, s.min_rate AS smin, l.min_rate AS lmin,
+             s.max_rate AS smax, l.max_rate AS lmax
+      FROM stored s FULL OUTER JOIN lake l ON s.hour_start = l.hour_start AND s.currency = l.currency),
+c AS (SELECT *,
+        (sa IS NULL AND la IS NULL) OR (isnan(sa) AND isnan(la)) OR sa = la OR abs(sa - la) <= 1e-6 * greatest(abs(sa), abs(la)) AS ea,
+        (smin IS NULL AND lmin IS NULL) OR (isnan(smin) AND isnan(lmin)) OR smin = lmin
+          OR abs(smin::DOUBLE - lmin::DOUBLE) <= 1e-6 * greatest(abs(smin::DOUBLE), abs(lmin::DOUBLE)) AS emin,
+        (smax IS NULL AND lmax IS NULL) OR (isnan(smax) AND isnan(lmax)) OR smax = lmax
+          OR abs(smax::DOUBLE - lmax::DOUBLE) <= 1e-6 * greatest(abs(smax::DOUBLE), abs(lmax::DOUBLE)) AS emax
+      FROM j)
+SELECT hour_start, currency,
+       CASE WHEN NOT has_l THEN 'only_stored' WHEN NOT has_s THEN 'only_lake' ELSE 'differs' END AS status,
+       sa AS stored_average, la AS lake_average, smin AS stored_min, lmin AS lake_min, smax AS stored_max, lmax AS lake_max
+FROM c WHERE NOT has_l OR NOT has_s OR NOT (coalesce(ea, false) AND coalesce(emin, false) AND coalesce(emax, false))
+"""
+
+
 def lake_file_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first rows of one columnar lake file, for inspection."""
     return preview_file(spark, f"{folder.rstrip('/')}/lake_ticks.parquet", defaults.PREVIEW_ROWS)

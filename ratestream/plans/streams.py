@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratestream import DEFAULT_TZ
 from ratestream.plans import defaults
+from ratestream.plans.oracle import FLOAT_RATE
 from ratestream.schemas import LAKE_TICK, RAW_TICK
 from ratestream.session import run_folder
 from ratestream.sources.lake import read_lake
@@ -50,6 +51,15 @@ def stream_hourly_stats(spark: SparkSession, folder: str, grace: str = defaults.
     return run_hourly_stats_stream(stats, spark, "stream-hourly-stats")
 
 
+STREAM_HOURLY_STATS_SQL = f"""
+WITH t AS (SELECT *, {FLOAT_RATE} AS r, date_trunc('hour', ts) AS w FROM lake_ticks WHERE ts IS NOT NULL)
+SELECT w AS window_start, timezone('Asia/Jerusalem', w) AS hour_start, currency,
+       avg(r) AS average_rate, min(r) AS min_rate, max(r) AS max_rate
+FROM t WHERE w + INTERVAL 1 HOUR <= (SELECT max(ts) FROM t) - INTERVAL 10 MINUTE
+GROUP BY ALL
+"""
+
+
 def stream_snapshot_hourly_stats(spark: SparkSession, folder: str, grace: str = defaults.GRACE) -> DataFrame:
     """Hourly rate statistics straight from topic snapshots, windowed on each record's broker time."""
     records = topic_archive_stream(spark, folder, "rate_messages.parquet")
@@ -58,6 +68,23 @@ def stream_snapshot_hourly_stats(spark: SparkSession, folder: str, grace: str =
     return run_hourly_stats_stream(stats, spark, "stream-snapshot-stats")
 
 
+STREAM_SNAPSHOT_HOURLY_STATS_SQL = f"""
+WITH objs AS (SELECT "timestamp" AS ts, decode(value) AS v FROM rate_messages
+              WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+entries AS (SELECT ts, e.key AS currency,
+                   CASE WHEN e.type = 'NULL' THEN NULL WHEN e.type = 'VARCHAR' THEN e.value ->> '$'
+                        ELSE CAST(e.value AS VARCHAR) END AS rate
+            FROM objs, json_each(objs.v) e),
+t AS (SELECT *, {FLOAT_RATE} AS r, date_trunc('hour', ts) AS w FROM entries)
+SELECT w AS window_start, timezone('Asia/Jerusalem', w) AS hour_start, currency,
+       avg(r) AS average_rate, min(r) AS min_rate, max(r) AS max_rate
+FROM t WHERE w + INTERVAL 1 HOUR <= (SELECT max("timestamp") FROM rate_messages WHERE value IS NOT NULL
+                                                 AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                                                 AND decode(value) <> '{{}}') - INTERVAL 10 MINUTE
+GROUP BY ALL
+"""
+
+
 def topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream snapshot records into a fresh hourly lake, filed by local arrival hour; read it back."""
     records = topic_archive_stream(spark, folder, "rate_messages.parquet")
