@@ -91,6 +91,12 @@ def hour_label(hour_start: Column) -> Column:
     return F.date_format(hour_start, "yyyy-MM-dd HH:00:00")
 
 
+def parse_hour_label(label: Column) -> Column:
+    """The local hour named by a ``yyyy-MM-dd HH:00:00`` label; null for other text."""
+    well_formed = F.when(label.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:00:00$"), label)
+    return well_formed.try_cast("timestamp_ntz")
+
+
 def dir_hour(year: str = "year", month: str = "month", day: str = "day", hour: str = "hour") -> Column:
     """The local hour named by a lake directory's partition values."""
     return F.try_make_timestamp_ntz(F.col(year), F.col(month), F.col(day), F.col(hour), F.lit(0), F.lit(0))

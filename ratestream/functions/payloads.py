@@ -1,11 +1,16 @@
 """JSON payloads: topic snapshots and raw feed responses."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratestream.schemas import FEED_ENVELOPE, RATES_MAP
 
 
+def decode_payload(records: DataFrame) -> DataFrame:
+    """Topic records reduced to their payload as text; key, offsets and broker time are dropped."""
+    return records.select(F.col("value").cast("string").alias("value"))
+
+
 def parse_snapshot(payload: Column) -> Column:
     """A snapshot payload (text or bytes) as a map of currency code to rate text.
 

@@ -71,3 +71,9 @@ def conform_stats(stats: DataFrame, tz: str = DEFAULT_TZ, now: Column | None = N
         run_time.alias("insert_date"),
         ok.alias("accepted"),
     )
+
+
+def split_stats(stats: DataFrame, tz: str = DEFAULT_TZ, now: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Statistics-table rows that pass the column rules, and the rejected rows, both as ``conform_stats`` gives them."""
+    marked = conform_stats(stats, tz, now)
+    return marked.where("accepted").drop("accepted"), marked.where("NOT accepted").drop("accepted")

@@ -75,6 +75,19 @@ def split_tick_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def parse_tick_lines(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Dropped lines split into (ticks, rejects); every line lands in exactly one of them.
+
+    Ticks keep the input's other columns and add ``currency, rate, ts``;
+    rejects are the input rows unchanged.
+    """
+    parsed = split_tick_lines(lines, value_col)
+    others = [c for c in lines.columns if c != value_col]
+    ticks = parsed.where("is_tick").select(*others, "currency", "rate", "ts")
+    rejects = parsed.where("NOT is_tick").select(*lines.columns)
+    return ticks, rejects
+
+
 def typed_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks with the rate text kept as ``rate_text`` and its float as ``rate``."""
     return ticks.select(

@@ -95,7 +95,6 @@ def rollup_run(
     stats_table.append(appended.withColumn("insert_date", local_ntz(F.current_timestamp(), tz)))
     # Every hour with lake rows has at least one statistics row.
     marks = stats.select(F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")).alias("insert_timestamp")).distinct()
-    marks = _frozen(marks)
     ledger_table.append(marks)
     return appended, marks
 

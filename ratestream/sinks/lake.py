@@ -29,6 +29,7 @@ def write_lake(
     fmt: str = "json",
     layout: str = "hive",
     files_per_hour: int | None = None,
+    clustered: bool = True,
 ) -> None:
     """Append ticks to the directory of the local hour of ``time_col``.
 
@@ -38,6 +39,12 @@ def write_lake(
     are kept: appending the same ticks twice doubles them. With
     ``files_per_hour`` the rows of one hour are spread over that many tasks by
     a hash of the row, which bounds the files per hour and splits hot hours.
+    Otherwise, with ``clustered`` (the default for batch loads), rows are
+    range-partitioned on the hour keys and the instant before the write:
+    each task writes a contiguous slice of time, so an hour gets as many
+    files as its size needs, a hot hour is split over several tasks, and the
+    file count does not grow with the number of input tasks. Streams are
+    never repartitioned here.
     """
     if time_col is None:
         filed = ticks.select("currency", "rate", "ts", *HOUR_KEYS)
@@ -46,6 +53,8 @@ def write_lake(
     if files_per_hour:
         salt = F.pmod(F.xxhash64(*filed.columns), F.lit(files_per_hour))
         filed = filed.repartition(*[F.col(k) for k in HOUR_KEYS], salt)
+    elif clustered and not filed.isStreaming:
+        filed = filed.repartitionByRange(*[F.col(k) for k in HOUR_KEYS], F.col("ts"))
     if layout == "hive":
         _write(filed, root, fmt)
         return

@@ -150,3 +150,36 @@ def run_window_stream(stats: DataFrame, path: str, checkpoint: str, trigger: str
         .option("checkpointLocation", checkpoint).option("path", path)
     )
     return _trigger(writer, trigger).start()
+
+
+def ingest_raw_ticks_jdbc(
+    records: DataFrame,
+    table,
+    quarantine: str,
+    checkpoint: str,
+    trigger: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Stream accepted snapshot entries into a SQL raw table through ``foreachBatch``.
+
+    ``table`` is a :class:`ratestream.sinks.JdbcTable`; the database fills
+    ``id`` and ``ts``, so only ``currency`` and ``rate`` are sent, in batched
+    inserts. Each micro-batch is one append: a batch replayed after a
+    failure between the insert and the checkpoint commit is inserted again
+    (at-least-once). Rejects go to a quarantine folder through the file sink.
+    """
+    accepted, rejected = raw_table_stream(records)
+    base = checkpoint.rstrip("/")
+
+    def append_batch(batch: DataFrame, _epoch: int) -> None:
+        table.append(batch.select("currency", "rate"))
+
+    q1 = _trigger(
+        accepted.writeStream.foreachBatch(append_batch).option("checkpointLocation", f"{base}/accepted"),
+        trigger,
+    ).start()
+    q2 = _trigger(
+        rejected.writeStream.outputMode("append").format("json")
+        .option("checkpointLocation", f"{base}/rejects").option("path", quarantine),
+        trigger,
+    ).start()
+    return q1, q2

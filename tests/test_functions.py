@@ -198,3 +198,53 @@ def test_tick_lines(spark, line, expected):
 def test_tick_time_without_zone_is_utc(spark):
     got = spark.range(1).select(F.unix_micros(tick_time(F.lit("1970-01-01 00:00:01")))).first()[0]
     assert got == 1_000_000
+
+
+def test_parse_hour_label(spark):
+    from ratestream.functions.clock import parse_hour_label
+
+    got = one(spark, parse_hour_label(F.col("v")), [("2023-06-18 16:00:00",), ("2023-06-18 16:45:00",), ("soon",), (None,)])
+    assert got == [dt.datetime(2023, 6, 18, 16), None, None, None]
+
+
+def test_every_line_is_a_tick_or_a_reject(spark):
+    from ratestream.operators.ticks import parse_tick_lines
+
+    lines = [("f", i, v) for i, v in enumerate(["EUR,1,2023-06-18 13:00:00", "", "x,y", "EUR,n/a,2023-06-18T13:00:00Z", None])]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, value string")
+    ticks, rejects = parse_tick_lines(df)
+    assert ticks.columns == ["file_name", "line_no", "currency", "rate", "ts"]
+    assert sorted(r.line_no for r in ticks.collect()) == [0, 3]
+    assert sorted(r.line_no for r in rejects.collect()) == [1, 2, 4]
+
+
+def test_stats_rules_split_rows(spark):
+    from ratestream.operators.conform import conform_stats, split_stats
+    from ratestream.schemas import HOUR_STATS
+
+    rows = [
+        (dt.datetime(2023, 6, 18, 16), "EUR", 0.75, 0.5, 1.0),
+        (dt.datetime(2023, 6, 18, 16), "XXX", None, None, None),
+        (dt.datetime(2023, 6, 18, 16), "ABCDEFGHIJK", 1.0, 1.0, 1.0),
+        (dt.datetime(2023, 6, 18, 16), None, 1.0, 1.0, 1.0),
+    ]
+    stats = spark.createDataFrame(rows, HOUR_STATS)
+    ok, bad = split_stats(stats)
+    assert [r.currency for r in ok.collect()] == ["EUR"]
+    assert bad.count() == 3
+    marked = conform_stats(stats).collect()
+    assert all(r.ts == r.hour_start for r in marked)
+    assert len({r.insert_date for r in marked}) == 1
+
+
+def test_raw_rules(spark):
+    from ratestream.operators.conform import conform_raw, split_raw
+    from ratestream.schemas import TICK
+
+    rows = [("EUR", "0.5", None), (None, "1", None), ("ABCDEFGHIJK", "1", None), ("EUR", "abc", None), ("ＢＴＣ", "NaN", None)]
+    ticks = spark.createDataFrame(rows, TICK)
+    marked = conform_raw(ticks).collect()
+    assert [r.accepted for r in marked] == [True, False, False, False, True]
+    assert marked[0].ts is not None
+    ok, bad = split_raw(ticks)
+    assert ok.count() == 2 and bad.count() == 3

@@ -95,7 +95,7 @@ def test_keys_carried_by_rows_are_kept(spark, scratch):
 def test_compaction_keeps_rows_and_bounds_files(spark, scratch):
     rows = [("EUR", str(i), f"2023-06-18T{10 + i % 3:02d}:{i % 60:02d}:00.{i:06d}Z") for i in range(60)] + [("EUR", None, "2023-06-18T10:00:00Z")] * 2
     src = f"{scratch}/src"
-    write_lake(ticks(spark, rows).repartition(6), src)
+    write_lake(ticks(spark, rows).repartition(6), src, clustered=False)
     assert max(len(data_files(os.path.join(dp))) for dp, _, fs in os.walk(src) if "hour=" in dp) > 1
     out = compact_lake(spark, src, f"{scratch}/dst", max_files=1)
     assert multiset(out) == multiset(read_lake(spark, src))
@@ -112,3 +112,20 @@ def test_convert_to_parquet_keeps_rows(spark, scratch):
     out = convert_lake(spark, src, f"{scratch}/pq")
     assert multiset(out) == multiset(read_lake(spark, src))
     assert any(f.endswith(".parquet") for f in data_files(f"{scratch}/pq/year=2023/month=6/day=18/hour=16"))
+
+
+def test_clustered_load_splits_a_hot_hour_and_keeps_cold_hours_whole(spark, scratch):
+    hot = [("BTC", str(i), f"2023-06-18T13:{i % 60:02d}:{i % 60:02d}.{i:06d}Z") for i in range(4000)]
+    cold = [("EUR", "1", f"2023-06-18T{h:02d}:30:00Z") for h in range(14, 20)]
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_lake(ticks(spark, hot + cold).repartition(8), scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    hot_files = data_files(f"{scratch}/year=2023/month=6/day=18/hour=16")
+    assert len(hot_files) > 1
+    for h in range(17, 23):
+        assert len(data_files(f"{scratch}/year=2023/month=6/day=18/hour={h}")) == 1
+    assert read_lake(spark, scratch).count() == len(hot) + len(cold)
