@@ -97,3 +97,58 @@ def hourly_snapshots(ticks: DataFrame, tz: str, time_col: str = "ts") -> DataFra
         F.map_from_entries(F.collect_list(F.struct("currency", F.col("last.rate")))).alias("rates")
     )
     return snapshots.select("hour_start", F.to_json("rates").alias("value"))
+
+
+def hourly_ohlc(lake: DataFrame) -> DataFrame:
+    """Open, high, low and close per currency and local directory hour.
+
+    ``open_rate``/``close_rate`` are the rate texts of the earliest and the
+    latest tick filed under the hour (ties on the instant: least and greatest
+    text); ``high_rate``/``low_rate`` are the greatest and least float rates
+    and ``ticks`` counts the rows. Rows without an instant count toward the
+    high, low and ticks but cannot open or close an hour. Every aggregate is
+    partial on the map side, so a hot currency costs one buffer per task.
+    """
+    timed = F.when(F.col("ts").isNotNull(), F.struct(F.col("ts"), F.col("rate")))
+    typed = lake.select(*HOUR_KEYS, "currency", timed.alias("_tick"), float_rate(F.col("rate")).alias("_rate"))
+    bars = typed.groupBy(*HOUR_KEYS, "currency").agg(
+        F.min("_tick").alias("first"),
+        F.max("_tick").alias("last"),
+        F.max("_rate").alias("high_rate"),
+        F.min("_rate").alias("low_rate"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    return bars.select(
+        dir_hour().alias("hour_start"),
+        "currency",
+        F.col("first.ts").alias("open_ts"),
+        F.col("first.rate").alias("open_rate"),
+        "high_rate",
+        "low_rate",
+        F.col("last.ts").alias("close_ts"),
+        F.col("last.rate").alias("close_rate"),
+        "ticks",
+    )
+
+
+def daily_stats(lake: DataFrame) -> DataFrame:
+    """Rate statistics per currency and local directory day, with the tick counts behind them.
+
+    ``rated`` counts the ticks with a float rate, so daily means can be
+    combined exactly with other days (sum = average_rate * rated).
+    """
+    typed = lake.select("year", "month", "day", "currency", float_rate(F.col("rate")).alias("_rate"))
+    days = typed.groupBy("year", "month", "day", "currency").agg(
+        *rate_aggregates(F.col("_rate")),
+        F.count("_rate").alias("rated"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    return days.select(
+        F.make_date("year", "month", "day").alias("day"),
+        "currency",
+        "average_rate",
+        "min_rate",
+        "max_rate",
+        "rated",
+        "ticks",
+    )

@@ -62,6 +62,35 @@ GROUP BY ALL
 """
 
 
+def hourly_ohlc(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, high, low and close rate per currency and local lake hour, with the tick count."""
+    return stats.hourly_ohlc(_lake(spark, folder))
+
+
+HOURLY_OHLC_SQL = f"""
+SELECT {DIR_HOUR} AS hour_start, currency,
+       min(ts) AS open_ts, arg_min_null(rate, (epoch_us(ts), rate IS NOT NULL, rate)) FILTER (WHERE ts IS NOT NULL) AS open_rate,
+       max(r) AS high_rate, min(r) AS low_rate,
+       max(ts) AS close_ts, arg_max_null(rate, (epoch_us(ts), rate IS NOT NULL, rate)) FILTER (WHERE ts IS NOT NULL) AS close_rate,
+       count(*) AS ticks
+FROM (SELECT *, {FLOAT_RATE} AS r FROM lake_ticks)
+GROUP BY ALL
+"""
+
+
+def daily_rate_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Average, minimum and maximum float rate per currency and local lake day, with tick counts."""
+    return stats.daily_stats(_lake(spark, folder))
+
+
+DAILY_RATE_STATS_SQL = f"""
+SELECT make_date(year, month, day) AS day, currency, avg(r) AS average_rate, min(r) AS min_rate, max(r) AS max_rate,
+       count(r) AS rated, count(*) AS ticks
+FROM (SELECT *, {FLOAT_RATE} AS r FROM lake_ticks)
+GROUP BY ALL
+"""
+
+
 def typed_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Each lake tick with its rate text and its 32-bit float rate (junk as null)."""
     return ticks.typed_ticks(_lake(spark, folder))

@@ -3,6 +3,8 @@ import json
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratestream.functions import (
@@ -248,3 +250,41 @@ def test_raw_rules(spark):
     assert marked[0].ts is not None
     ok, bad = split_raw(ticks)
     assert ok.count() == 2 and bad.count() == 3
+
+
+def nearest_float32(text):
+    """The float32 nearest to a decimal text, ties to even, found exactly with fractions."""
+    from fractions import Fraction
+
+    import numpy as np
+
+    exact = Fraction(text)
+    if abs(float(exact)) >= 3.4e38:
+        return math.inf
+    guess = np.float32(float(exact))
+    candidates = {guess, np.nextafter(guess, np.float32(np.inf)), np.nextafter(guess, np.float32(-np.inf))}
+    finite = [c for c in candidates if np.isfinite(c)]
+    best = min(finite, key=lambda c: (abs(Fraction(float(c)) - exact), int(np.float32(c).view(np.int32)) & 1))
+    return float(best)
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(min_value=0, max_value=10**12),
+            st.integers(min_value=0, max_value=10**12),
+            st.integers(min_value=-40, max_value=30),
+            st.sampled_from(["", " ", "  "]),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_float_rate_is_nearest_float32(spark, parts):
+    texts = [f"{pad}{a}.{b}e{e}{pad}" for a, b, e, pad in parts]
+    got = one(spark, float_rate(F.col("v")), [(t,) for t in texts])
+    for text, value in zip(texts, got):
+        want = nearest_float32(text.strip())
+        if abs(want) < 3.4e38:
+            assert value == want, text
