@@ -19,7 +19,8 @@ from ratestream.schemas import HOUR_KEYS, LEDGER
 from ratestream.sources.lake import hour_range_filter
 
 
-def _hour(value) -> dt.datetime | None:
+def truncate_hour(value) -> dt.datetime | None:
+    """A driver-side local time (datetime or ISO text) truncated to its hour; None stays None."""
     if value is None:
         return None
     if not isinstance(value, dt.datetime):
@@ -49,10 +50,10 @@ def resolve_mark(ledger: DataFrame, lake: DataFrame, start=None) -> dt.datetime
     """
     mark = ledger_mark(ledger).first()["mark"]
     if mark is not None:
-        return _hour(mark)
+        return truncate_hour(mark)
     if start is not None:
-        return _hour(start)
-    return _hour(initial_mark(lake).first()["first_hour"])
+        return truncate_hour(start)
+    return truncate_hour(initial_mark(lake).first()["first_hour"])
 
 
 def pending_hours(spark: SparkSession, mark, end) -> DataFrame:
@@ -60,7 +61,7 @@ def pending_hours(spark: SparkSession, mark, end) -> DataFrame:
 
     The hours are generated in parallel from a range, one row per hour.
     """
-    start, stop = _hour(mark), _hour(end)
+    start, stop = truncate_hour(mark), truncate_hour(end)
     if start is None or stop is None or start >= stop:
         return spark.createDataFrame([], "hour_start timestamp_ntz")
     count = int((stop - start).total_seconds() // 3600)
@@ -69,7 +70,7 @@ def pending_hours(spark: SparkSession, mark, end) -> DataFrame:
 
 def closed_hours(lake: DataFrame, mark, end) -> DataFrame:
     """Lake rows filed under local hours ``mark <= h < end``, with ``hour_start`` = h."""
-    start, stop = _hour(mark), _hour(end)
+    start, stop = truncate_hour(mark), truncate_hour(end)
     if start is None:
         return lake.where(F.lit(False)).select("currency", "rate", "ts", dir_hour().alias("hour_start"))
     return lake.where(hour_range_filter(start, stop)).select("currency", "rate", "ts", dir_hour().alias("hour_start"))
@@ -77,7 +78,7 @@ def closed_hours(lake: DataFrame, mark, end) -> DataFrame:
 
 def hours_with_data(lake: DataFrame, mark=None, end=None) -> DataFrame:
     """Distinct local directory hours holding at least one row, within the range if given."""
-    ranged = lake.where(hour_range_filter(_hour(mark), _hour(end))) if (mark or end) else lake
+    ranged = lake.where(hour_range_filter(truncate_hour(mark), truncate_hour(end))) if (mark or end) else lake
     return ranged.select(*HOUR_KEYS).distinct().select(dir_hour().alias("hour_start"))
 
 
@@ -92,7 +93,7 @@ def hour_coverage(spark: SparkSession, lake: DataFrame, mark, end) -> DataFrame:
 
 def advance_marks(lake: DataFrame, mark, end) -> DataFrame:
     """Ledger values a run over ``[mark, end)`` appends: ``h + 1 hour`` per hour with data."""
-    if _hour(mark) is None:
+    if truncate_hour(mark) is None:
         return lake.sparkSession.createDataFrame([], LEDGER)
     hours = hours_with_data(lake, mark, end)
     return hours.select(F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")).alias("insert_timestamp"))
@@ -107,7 +108,7 @@ def seed_mark(ledger: DataFrame, lake: DataFrame, start=None) -> DataFrame:
     spark = ledger.sparkSession
     if ledger_mark(ledger).first()["mark"] is not None:
         return spark.createDataFrame([], LEDGER)
-    first = _hour(start) if start is not None else _hour(initial_mark(lake).first()["first_hour"])
+    first = truncate_hour(start) if start is not None else truncate_hour(initial_mark(lake).first()["first_hour"])
     if first is None:
         return spark.createDataFrame([], LEDGER)
     return spark.range(1).select(ntz(first).alias("insert_timestamp"))
@@ -124,7 +125,7 @@ def skipped_hours(lake: DataFrame, ledger: DataFrame) -> DataFrame:
     if mark is None:
         return spark.createDataFrame([], "hour_start timestamp_ntz, rows bigint")
     counts = (
-        lake.where(hour_range_filter(None, _hour(mark)))
+        lake.where(hour_range_filter(None, truncate_hour(mark)))
         .groupBy(*HOUR_KEYS)
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(dir_hour().alias("hour_start"), "rows")

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratestream.functions.payloads import encode_snapshot, extract_rates, extract_spot, is_json_object
+from ratestream.functions.payloads import encode_snapshot, extract_rates, extract_spot, is_json_object, parse_snapshot
 from ratestream.schemas import RATES_MAP
 
 
 def parsed_snapshots(records: DataFrame) -> DataFrame:
     """Each record's identity with its payload parsed as a rates map."""
-    from ratestream.functions.payloads import parse_snapshot
-
     return records.select("partition", "offset", parse_snapshot(F.col("value")).alias("rates"))
 
 

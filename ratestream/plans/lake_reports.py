@@ -8,7 +8,6 @@ named after the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratestream import DEFAULT_TZ
 from ratestream.operators import conform, coverage, ledger, reconcile, stats, ticks

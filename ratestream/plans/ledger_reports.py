@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratestream.operators import ledger
-from ratestream.operators.ledger import _hour
+from ratestream.operators.ledger import truncate_hour
 from ratestream.plans import defaults
 from ratestream.plans.oracle import DIR_HOUR, FLOAT_RATE, LEDGER_MARK, REPORT_END, ROLLUP_MARK
 from ratestream.plans.rollup import incremental_rollup as rollup_view
@@ -32,7 +32,7 @@ LEDGER_MARK_SQL = f"SELECT {LEDGER_MARK} AS mark"
 def pending_hours(spark: SparkSession, folder: str, now: str = defaults.REPORT_NOW, start=None) -> DataFrame:
     """Local hours the next roll-up run must process, from the mark to the last closed hour."""
     log, lake = _inputs(spark, folder)
-    return ledger.pending_hours(spark, ledger.resolve_mark(log, lake, start), _hour(now))
+    return ledger.pending_hours(spark, ledger.resolve_mark(log, lake, start), truncate_hour(now))
 
 
 PENDING_HOURS_SQL = f"""
@@ -43,7 +43,7 @@ SELECT unnest(generate_series({ROLLUP_MARK}, {REPORT_END} - INTERVAL 1 HOUR, INT
 def closed_hours(spark: SparkSession, folder: str, now: str = defaults.REPORT_NOW, start=None) -> DataFrame:
     """Lake ticks filed under closed local hours at or after the mark."""
     log, lake = _inputs(spark, folder)
-    return ledger.closed_hours(lake, ledger.resolve_mark(log, lake, start), _hour(now))
+    return ledger.closed_hours(lake, ledger.resolve_mark(log, lake, start), truncate_hour(now))
 
 
 CLOSED_HOURS_SQL = f"""
@@ -55,7 +55,7 @@ WHERE {DIR_HOUR} >= {ROLLUP_MARK} AND {DIR_HOUR} < {REPORT_END}
 def hour_coverage(spark: SparkSession, folder: str, now: str = defaults.REPORT_NOW, start=None) -> DataFrame:
     """Each pending local hour with whether the lake holds data for it."""
     log, lake = _inputs(spark, folder)
-    return ledger.hour_coverage(spark, lake, ledger.resolve_mark(log, lake, start), _hour(now))
+    return ledger.hour_coverage(spark, lake, ledger.resolve_mark(log, lake, start), truncate_hour(now))
 
 
 HOUR_COVERAGE_SQL = f"""
@@ -68,7 +68,7 @@ SELECT hour_start, hour_start IN (SELECT h FROM present) AS has_data FROM pendin
 def advance_ledger(spark: SparkSession, folder: str, now: str = defaults.REPORT_NOW, start=None) -> DataFrame:
     """Ledger values a roll-up run appends: the hour after each processed hour that had data."""
     log, lake = _inputs(spark, folder)
-    return ledger.advance_marks(lake, ledger.resolve_mark(log, lake, start), _hour(now))
+    return ledger.advance_marks(lake, ledger.resolve_mark(log, lake, start), truncate_hour(now))
 
 
 ADVANCE_LEDGER_SQL = f"""

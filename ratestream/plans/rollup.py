@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from ratestream import DEFAULT_TZ
 from ratestream.functions.clock import local_ntz, ntz
-from ratestream.operators.ledger import _hour, closed_hours, resolve_mark
+from ratestream.operators.ledger import truncate_hour, closed_hours, resolve_mark
 from ratestream.operators.reconcile import first_inserts
 from ratestream.operators.stats import rate_stats
 from ratestream.session import checkpoint_root
-from ratestream.sources.lake import hour_range_filter
 
 KEY = ["hour_start", "currency"]
 STAT_COLUMNS = ["hour_start", "currency", "average_rate", "min_rate", "max_rate"]
@@ -40,7 +39,7 @@ def incremental_rollup(lake: DataFrame, ledger: DataFrame, now, start=None) -> D
     Rolling up ``[a, b)`` and then ``[b, c)`` gives the rows of ``[a, c)``.
     """
     mark = resolve_mark(ledger, lake, start)
-    end = _hour(now)
+    end = truncate_hour(now)
     if mark is None or mark >= end:
         return rollup_hours(lake, None, end)
     return rollup_hours(lake, mark, end)
@@ -61,9 +60,9 @@ def new_rows(stats: DataFrame, stored: DataFrame, from_hour=None, to_hour=None)
     """
     keys = stored.select(*KEY).where(F.col("hour_start").isNotNull())
     if from_hour is not None:
-        keys = keys.where(F.col("hour_start") >= ntz(_hour(from_hour)))
+        keys = keys.where(F.col("hour_start") >= ntz(truncate_hour(from_hour)))
     if to_hour is not None:
-        keys = keys.where(F.col("hour_start") < ntz(_hour(to_hour)))
+        keys = keys.where(F.col("hour_start") < ntz(truncate_hour(to_hour)))
     return stats.join(keys, KEY, "left_anti")
 
 
@@ -86,7 +85,7 @@ def rollup_run(
     """One roll-up run: append new statistics, then the ledger values; returns (stats, marks)."""
     ledger = ledger_table.read()
     mark = resolve_mark(ledger, lake, start)
-    end = _hour(now)
+    end = truncate_hour(now)
     if mark is None or mark >= end:
         empty = spark.createDataFrame([], "insert_timestamp timestamp_ntz")
         return rollup_hours(lake, None, end), empty
@@ -115,7 +114,7 @@ def catch_up(
     runs stop after the one at ``final_now``. Returns every appended row; the
     result and the ledger equal those of one run at ``final_now``.
     """
-    final = _hour(final_now)
+    final = truncate_hour(final_now)
     mark = resolve_mark(ledger_table.read(), lake, start)
     if mark is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
@@ -143,7 +142,7 @@ def backfill(lake: DataFrame, stats_table, from_hour, to_hour, tz: str = DEFAULT
     they are; the ledger is not touched. Running it twice gives the same table.
     Returns the table's statistics columns after the merge.
     """
-    start, end = _hour(from_hour), _hour(to_hour)
+    start, end = truncate_hour(from_hour), truncate_hour(to_hour)
     fresh = rollup_hours(lake, start, end).withColumn("insert_date", local_ntz(F.current_timestamp(), tz))
     stored = stats_table.read()
     inside = (F.col("hour_start") >= ntz(start)) & (F.col("hour_start") < ntz(end))
@@ -160,7 +159,3 @@ def dedupe_table(stats_table) -> DataFrame:
     stats_table.replace(first_inserts(stats_table.read()))
     return stats_table.read()
 
-
-def lake_hour_filter(from_hour, to_hour):
-    """Partition predicate of an hour range, re-exported for jobs that scan the lake."""
-    return hour_range_filter(from_hour, to_hour)

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ratestream.schemas import LAKE_TICK, TICK
 from ratestream.sinks.lake import with_hour_keys
 
@@ -48,4 +46,4 @@ def rounded(df):
     return sorted(rows, key=lambda r: tuple((v is not None, str(v)) for v in r))
 
 
-__all__ = ["F", "as_set", "hour", "lake", "lake_rows", "ntz_rows", "rounded", "ticks", "utc"]
+__all__ = ["as_set", "hour", "lake", "lake_rows", "ntz_rows", "rounded", "ticks", "utc"]

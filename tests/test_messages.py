@@ -48,7 +48,6 @@ def test_snapshot_ticks_match_entries_of_each_object(spark, data_dir, scale):
             want[(r["partition"], r["offset"], code, None if rate is None else type(rate).__name__)] += 1
     got = Counter()
     for r in topic_reports.snapshot_to_ticks(spark, folder).collect():
-        original = None
         got[(r.partition, r.offset, r.currency, None if r.rate is None else "x")] += 1
     flattened = Counter()
     for (p, o, c, kind), n in want.items():
