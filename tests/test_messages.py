@@ -38,21 +38,41 @@ def test_bad_messages_are_exactly_the_non_objects(spark, data_dir, scale):
     assert got == want
 
 
+def comparable(rate, parsed):
+    """A rate as text from Spark and its value from Python's parser, reduced to one comparable form."""
+    if parsed is None:
+        return rate is None
+    if isinstance(parsed, str):
+        return rate == parsed
+    if isinstance(parsed, bool):
+        return rate == str(parsed).lower()
+    if isinstance(parsed, (int, float)):
+        return rate is not None and float(rate) == float(parsed)
+    return rate is not None and json.loads(rate, object_pairs_hook=lambda kv: kv) == parsed
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_snapshot_ticks_match_entries_of_each_object(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
-    want = Counter()
+    want = {}
     for r in table(data_dir, scale, "rate_messages"):
         obj = None if r["value"] is None else strict_object(r["value"].decode("utf-8"))
-        for code, rate in obj or []:
-            want[(r["partition"], r["offset"], code, None if rate is None else type(rate).__name__)] += 1
-    got = Counter()
+        if obj:
+            want[(r["partition"], r["offset"])] = sorted(obj, key=lambda kv: (kv[0], json.dumps(kv[1])))
+    got = {}
     for r in topic_reports.snapshot_to_ticks(spark, folder).collect():
-        got[(r.partition, r.offset, r.currency, None if r.rate is None else "x")] += 1
-    flattened = Counter()
-    for (p, o, c, kind), n in want.items():
-        flattened[(p, o, c, None if kind is None else "x")] += n
-    assert got == flattened
+        got.setdefault((r.partition, r.offset), []).append((r.currency, r.rate))
+    assert set(got) == set(want)
+    for key, entries in want.items():
+        mine = got[key]
+        assert len(mine) == len(entries)
+        assert sorted(c for c, _ in mine) == sorted(c for c, _ in entries)
+        for code in {c for c, _ in entries}:
+            theirs = [v for c, v in entries if c == code]
+            ours = [v for c, v in mine if c == code]
+            for value in theirs:
+                match = next(i for i, rate in enumerate(ours) if comparable(rate, value))
+                ours.pop(match)
 
 
 @pytest.mark.parametrize("scale", SCALES)
