@@ -41,7 +41,8 @@ def run_hourly_stats_stream(stats: DataFrame, spark: SparkSession, purpose: str)
     base = run_folder(spark, purpose)
     query = run_window_stream(stats, f"{base}/out", f"{base}/checkpoint")
     _await(query)
-    return spark.read.parquet(f"{base}/out")
+    # The schema is given so a stream that emitted no window reads back empty.
+    return spark.read.schema(stats.schema).parquet(f"{base}/out")
 
 
 def stream_hourly_stats(spark: SparkSession, folder: str, grace: str = defaults.GRACE) -> DataFrame:

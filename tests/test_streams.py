@@ -82,3 +82,14 @@ def test_drop_folder_ingest_quarantines_bad_lines(spark, scratch):
     for q in ingest_tick_files(read_drop_folder(spark, landing, stream=True), lake, quarantine, ckpt, trigger=None):
         q.awaitTermination()
     assert spark.read.json(lake).count() == 2
+
+
+def test_a_stream_with_no_closed_window_reads_back_empty(spark, scratch):
+    from ratestream.plans.streams import run_hourly_stats_stream
+
+    src = f"{scratch}/ticks"
+    ticks(spark, [("EUR", "1", "2023-06-18T13:05:00Z"), ("EUR", "2", "2023-06-18T13:20:00Z")]).write.parquet(src)
+    stats = hourly_stats_stream(spark.readStream.schema(TICK).parquet(src))
+    out = run_hourly_stats_stream(stats, spark, "empty-window-test")
+    assert out.count() == 0
+    assert out.columns == ["window_start", "hour_start", "currency", "average_rate", "min_rate", "max_rate"]
