@@ -27,6 +27,25 @@ def extract_spot(spark: SparkSession, folder: str) -> DataFrame:
     return messages.feed_spots(_polls(spark, folder))
 
 
+_OBJECT_BODY = "json_valid(body) AND json_type(body) = 'OBJECT'"
+
+
+def _text_at(path: str) -> str:
+    """JSON text at a path as the reports render it: strings as they are, other values as JSON."""
+    return (
+        f"CASE WHEN json_type(body, '{path}') = 'VARCHAR' THEN json_extract_string(body, '{path}') "
+        f"WHEN json_type(body, '{path}') IN ('NULL') THEN NULL ELSE CAST(json_extract(body, '{path}') AS VARCHAR) END"
+    )
+
+
+EXTRACT_SPOT_SQL = f"""
+WITH objects AS (SELECT poll_id, body FROM feed_polls WHERE {_OBJECT_BODY}),
+spots AS (SELECT poll_id, {_text_at('$.data.base')} AS currency, {_text_at('$.data.amount')} AS rate
+          FROM objects WHERE json_type(body, '$.data') = 'OBJECT')
+SELECT p.poll_id, spots.currency, spots.rate FROM feed_polls p LEFT JOIN spots USING (poll_id)
+"""
+
+
 def encode_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Rates maps of the feed responses encoded as JSON message bytes for the topic."""
     return messages.encoded_snapshots(_polls(spark, folder))
@@ -54,6 +73,16 @@ def feed_to_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return ticks.feed_ticks(_polls(spark, folder))
 
 
+FEED_TO_TICKS_SQL = f"""
+WITH rated AS (SELECT poll_id, requested_at, json_extract(body, '$.data.rates') AS rates FROM feed_polls
+               WHERE {_OBJECT_BODY} AND json_type(body, '$.data') = 'OBJECT' AND json_type(body, '$.data.rates') = 'OBJECT')
+SELECT poll_id, e.key AS currency,
+       CASE WHEN e.type = 'VARCHAR' THEN e.value ->> '$' WHEN e.type = 'NULL' THEN NULL ELSE CAST(e.value AS VARCHAR) END AS rate,
+       requested_at AS ts
+FROM rated, json_each(rated.rates) e
+"""
+
+
 def spot_quotes_to_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """One tick per spot quote response, stamped with the poll time."""
     return ticks.spot_ticks(_polls(spark, folder))

@@ -43,6 +43,14 @@ def bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.bad_messages(_records(spark, folder))
 
 
+BAD_MESSAGES_SQL = """
+SELECT partition, "offset", decode(value) AS value,
+       CASE WHEN value IS NULL THEN 'null_value' ELSE 'not_object' END AS reason
+FROM rate_messages
+WHERE value IS NULL OR NOT json_valid(decode(value)) OR json_type(decode(value)) <> 'OBJECT'
+"""
+
+
 def replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records that repeat an earlier record's payload byte for byte (producer retries)."""
     return messages.replayed_messages(_records(spark, folder))

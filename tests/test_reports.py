@@ -34,6 +34,12 @@ CASES = [
     (topic_reports.messages_to_hourly_stats, topic_reports.MESSAGES_TO_HOURLY_STATS_SQL),
     (feed_reports.classify_feed_bodies, feed_reports.CLASSIFY_FEED_BODIES_SQL),
     (feed_reports.spot_quotes_to_ticks, feed_reports.SPOT_QUOTES_TO_TICKS_SQL),
+    (feed_reports.extract_spot, feed_reports.EXTRACT_SPOT_SQL),
+    (feed_reports.feed_to_ticks, feed_reports.FEED_TO_TICKS_SQL),
+    (topic_reports.bad_messages, topic_reports.BAD_MESSAGES_SQL),
+    (lake_reports.hourly_ohlc, lake_reports.HOURLY_OHLC_SQL),
+    (lake_reports.daily_rate_stats, lake_reports.DAILY_RATE_STATS_SQL),
+    (lake_reports.stats_reconciliation, lake_reports.STATS_RECONCILIATION_SQL),
     (line_reports.parse_tick_lines, line_reports.PARSE_TICK_LINES_SQL),
     (line_reports.tick_line_rejects, line_reports.TICK_LINE_REJECTS_SQL),
 ]
