@@ -40,16 +40,18 @@ def read_topic(
     return reader.load()
 
 
-def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_topic_archive(spark: SparkSession, path: str, dedupe: bool = True) -> DataFrame:
     """Records of a topic archived as Parquet with the topic source's schema.
 
     An archiver that delivers at least once may store a record twice; a
     record is identified by (topic, partition, offset), so copies collapse to
-    one row. The result equals a batch read of the topic from its earliest to
-    its latest offsets.
+    one row and the result equals a batch read of the topic from its earliest
+    to its latest offsets. The collapse is one shuffle of the archive, with
+    copies inside a task removed before it; pass ``dedupe=False`` for an
+    archive written exactly once.
     """
     records = spark.read.schema(TOPIC_RECORD).parquet(path).select(*RECORD_COLUMNS)
-    return records.dropDuplicates(RECORD_KEY)
+    return records.dropDuplicates(RECORD_KEY) if dedupe else records
 
 
 def topic_archive_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
