@@ -11,8 +11,8 @@ Two directory layouts are supported:
   names are not numbers, such as a stream checkpoint under ``root/metadata``,
   are never read.
 
-JSON Lines files are read with an explicit schema (nothing is inferred) and a
-six-digit fraction so instants keep their microseconds.
+JSON Lines files are read with an explicit schema (nothing is inferred) and
+written with a six-digit fraction, so instants keep their microseconds.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from ratestream.functions.clock import dir_hour, ntz
 from ratestream.schemas import HOUR_KEYS, LAKE_TICK, TICK
 from ratestream.sources.files import list_dirs
 
-# Instants in JSON Lines lake files: ISO 8601 with microseconds and an offset.
-JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Instants in JSON Lines lake files: ISO 8601 with an offset; written with six fraction digits,
+# read with any fraction (or none), so files of writers that keep milliseconds read too.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
 _POSITIONAL_LEAF = re.compile(r"/([0-9]+)/([0-9]+)/([0-9]+)/([0-9]+)/?$")

@@ -128,3 +128,19 @@ def test_clustered_load_splits_a_hot_hour_and_keeps_cold_hours_whole(spark, scra
     for h in range(17, 23):
         assert len(data_files(f"{scratch}/year=2023/month=6/day=18/hour={h}")) == 1
     assert read_lake(spark, scratch).count() == len(hot) + len(cold)
+
+
+def test_lake_files_with_millisecond_or_no_fraction_read_whole(spark, scratch):
+    folder = f"{scratch}/2023/6/18/16"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.json", "w") as fh:
+        fh.write('{"currency":"EUR","rate":"0.5","ts":"2023-06-18T13:00:00.000Z"}\n')
+        fh.write('{"currency":"EUR","rate":"0.6","ts":"2023-06-18T13:00:01Z"}\n')
+        fh.write('{"currency":"EUR","rate":"0.7","ts":"2023-06-18T16:00:02.5+03:00"}\n')
+        fh.write('{"currency":"EUR","rate":0.8}\n')
+    rows = read_lake(spark, scratch, layout="positional").orderBy("rate").collect()
+    micros = [spark.range(1).select(F.unix_micros(F.lit(r.ts))).first()[0] if r.ts else None for r in rows]
+    base = 1687093200 * 1_000_000
+    assert micros == [base, base + 1_000_000, base + 2_500_000, None]
+    assert [r.rate for r in rows] == ["0.5", "0.6", "0.7", "0.8"]
+    assert {(r.year, r.month, r.day, r.hour) for r in rows} == {(2023, 6, 18, 16)}
