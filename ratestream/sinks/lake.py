@@ -67,17 +67,21 @@ def write_lake(
     spark = ticks.sparkSession
     fs, jstaging = hadoop_fs(spark, staging)
     jvm = spark.sparkContext._jvm
-    files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(staging + "/year=*/month=*/day=*/hour=*/*"))
-    for status in files or []:
+    Path = jvm.org.apache.hadoop.fs.Path
+    made = set()
+    # One call per file for its path; the hour keys are read from the text.
+    for status in fs.globStatus(Path(staging + "/year=*/month=*/day=*/hour=*/*")) or []:
         src = status.getPath()
-        name = src.getName()
-        if name.startswith("_") or name.startswith("."):
+        parts = str(src.toString()).rsplit("/", 5)
+        name = parts[-1]
+        if name.startswith(("_", ".")):
             continue
-        parts = [src.getParent().getParent().getParent().getParent(), src.getParent().getParent().getParent(), src.getParent().getParent(), src.getParent()]
-        numbers = [p.getName().split("=", 1)[1] for p in parts]
-        target_dir = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{'/'.join(numbers)}")
-        fs.mkdirs(target_dir)
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(target_dir, name))
+        keys = [part.split("=", 1)[1] for part in parts[1:5]]
+        target = f"{root.rstrip('/')}/{'/'.join(keys)}"
+        if target not in made:
+            fs.mkdirs(Path(target))
+            made.add(target)
+        fs.rename(src, Path(f"{target}/{name}"))
     # The staging folder was made by this call and is empty of data now.
     fs.delete(jstaging, True)
 
