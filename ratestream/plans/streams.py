@@ -64,8 +64,10 @@ GROUP BY ALL
 def stream_snapshot_hourly_stats(spark: SparkSession, folder: str, grace: str = defaults.GRACE) -> DataFrame:
     """Hourly rate statistics straight from topic snapshots, windowed on each record's broker time."""
     records = topic_archive_stream(spark, folder, "rate_messages.parquet")
-    entries = snapshot_ticks(records, keep=("timestamp",)).withColumnRenamed("timestamp", "ts")
-    stats = hourly_stats_stream(entries, DEFAULT_TZ, grace)
+    # The watermark is set on the records, so every record received advances
+    # it, including those whose payload holds no rates.
+    entries = snapshot_ticks(records.withWatermark("timestamp", grace), keep=("timestamp",))
+    stats = hourly_stats_stream(entries, DEFAULT_TZ, None, time_col="timestamp")
     return run_hourly_stats_stream(stats, spark, "stream-snapshot-stats")
 
 
@@ -79,9 +81,7 @@ entries AS (SELECT ts, e.key AS currency,
 t AS (SELECT *, {FLOAT_RATE} AS r, date_trunc('hour', ts) AS w FROM entries)
 SELECT w AS window_start, timezone('Asia/Jerusalem', w) AS hour_start, currency,
        avg(r) AS average_rate, min(r) AS min_rate, max(r) AS max_rate
-FROM t WHERE w + INTERVAL 1 HOUR <= (SELECT max("timestamp") FROM rate_messages WHERE value IS NOT NULL
-                                                 AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
-                                                 AND decode(value) <> '{{}}') - INTERVAL 10 MINUTE
+FROM t WHERE w + INTERVAL 1 HOUR <= (SELECT max("timestamp") FROM rate_messages) - INTERVAL 10 MINUTE
 GROUP BY ALL
 """
 

@@ -93,3 +93,18 @@ def test_a_stream_with_no_closed_window_reads_back_empty(spark, scratch):
     out = run_hourly_stats_stream(stats, spark, "empty-window-test")
     assert out.count() == 0
     assert out.columns == ["window_start", "hour_start", "currency", "average_rate", "min_rate", "max_rate"]
+
+
+def test_junk_records_advance_the_snapshot_watermark(spark, scratch):
+    from ratestream.operators.ticks import snapshot_ticks
+    from ratestream.plans.streams import run_hourly_stats_stream
+
+    rows = [
+        (None, bytearray(b'{"EUR":"0.5"}'), "t", 0, 0, utc("2023-06-18T13:05:00Z"), 0),
+        (None, bytearray(b"not json"), "t", 0, 1, utc("2023-06-18T15:00:00Z"), 0),
+    ]
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(f"{scratch}/archive/batch-1")
+    records = topic_archive_stream(spark, f"{scratch}/archive/*")
+    entries = snapshot_ticks(records.withWatermark("timestamp", "10 minutes"), keep=("timestamp",))
+    out = run_hourly_stats_stream(hourly_stats_stream(entries, grace=None, time_col="timestamp"), spark, "junk-watermark-test")
+    assert [(r.currency, r.average_rate) for r in out.collect()] == [("EUR", 0.5)]
