@@ -29,8 +29,13 @@ def truncate_hour(value) -> dt.datetime | None:
 
 
 def ledger_mark(ledger: DataFrame) -> DataFrame:
-    """One row: ``mark``, the greatest ledger value truncated to its hour (null if none)."""
-    return ledger.agg(F.max(floor_hour(F.col("insert_timestamp"))).alias("mark"))
+    """One row: ``mark``, the greatest ledger value truncated to its hour (null if none).
+
+    Truncation is monotone, so the greatest truncated value is the truncated
+    greatest value: the plain ``max`` of the column is computed first, which a
+    JDBC source pushes down to the database as one ``MAX`` query.
+    """
+    return ledger.agg(F.max("insert_timestamp").alias("_max")).select(floor_hour(F.col("_max")).alias("mark"))
 
 
 def initial_mark(lake: DataFrame) -> DataFrame:

@@ -119,7 +119,12 @@ class JdbcTable:
         self.batch_size = batch_size
 
     def read(self, query: str | None = None) -> DataFrame:
-        reader = self.spark.read.format("jdbc").option("url", self.url).option("preferTimestampNTZ", "true")
+        reader = (
+            self.spark.read.format("jdbc")
+            .option("url", self.url)
+            .option("preferTimestampNTZ", "true")
+            .option("pushDownAggregate", "true")
+        )
         reader = reader.option("query", query) if query else reader.option("dbtable", self.table)
         for key, value in self.properties.items():
             reader = reader.option(key, value)
