@@ -66,9 +66,9 @@ def _now(args) -> dt.datetime:
 
 
 def _lake(spark, args):
-    from ratestream.sources.lake import read_lake
+    from ratestream.sources.lake import read_lake_roots
 
-    return read_lake(spark, args.lake, args.lake_format, args.layout)
+    return read_lake_roots(spark, [(root, args.lake_format, args.layout) for root in [args.lake, *args.also]])
 
 
 def cmd_rollup(spark, args) -> dict:
@@ -163,6 +163,8 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument("--layout", default="hive", choices=["hive", "positional"])
         if lake:
             p.add_argument("--lake", required=True, help="lake root")
+            if tables:
+                p.add_argument("--also", nargs="*", default=[], help="lake roots of other writers, rolled up together with --lake")
         if tables:
             p.add_argument("--tables", help="folder of folder tables")
             p.add_argument("--jdbc-url", help="SQL database holding the tables")

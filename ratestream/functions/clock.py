@@ -55,7 +55,8 @@ def local_ntz(ts: Column, tz: str) -> Column:
 
 def utc_ntz_to_instant(wall: Column) -> Column:
     """A UTC wall clock (``TIMESTAMP_NTZ``) as the instant it names."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall))
+    seconds = F.unix_date(wall.cast("date")).cast("long") * 86400 + F.hour(wall) * 3600 + F.minute(wall) * 60
+    return F.timestamp_micros(seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), wall) * 1_000_000).cast("long"))
 
 
 def floor_hour(local: Column) -> Column:
@@ -88,7 +89,12 @@ def hour_path(local: Column) -> Column:
 
 def hour_label(hour_start: Column) -> Column:
     """A local hour as the ledger's ``yyyy-MM-dd HH:00:00`` text."""
-    return F.date_format(hour_start, "yyyy-MM-dd HH:00:00")
+    return F.concat(F.substring(hour_start.cast("string"), 1, 13), F.lit(":00:00"))
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Wall-clock hours from one local hour to another, whatever the session's zone."""
+    return F.date_diff(end, start) * 24 + F.hour(end) - F.hour(start)
 
 
 def parse_hour_label(label: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ratestream.schemas import FEED_ENVELOPE, RATES_MAP
 
@@ -11,6 +12,22 @@ def decode_payload(records: DataFrame) -> DataFrame:
     return records.select(F.col("value").cast("string").alias("value"))
 
 
+# Strict JSON: double quotes only, and no bare NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _single_object(text: Column, schema) -> Column:
+    """The text parsed as one JSON object; null for anything else, also for text after the object.
+
+    Spark's parser stops after the first value. As the only element of an
+    array, that value must be followed by the array's end.
+    """
+    text = text.cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT)
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(elements) == 1)
+    return F.when(whole, elements[0])
+
+
 def parse_snapshot(payload: Column) -> Column:
     """A snapshot payload (text or bytes) as a map of currency code to rate text.
 
@@ -19,16 +36,16 @@ def parse_snapshot(payload: Column) -> Column:
     and null payloads give a null map; ``{}`` gives an empty map. A code that
     repeats in one object keeps both entries.
     """
-    return F.from_json(payload.cast("string"), RATES_MAP)
+    return _single_object(payload, RATES_MAP)
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text parses as one JSON object; null when the text is null."""
-    return F.when(text.isNotNull(), F.from_json(text.cast("string"), RATES_MAP).isNotNull())
+    return F.when(text.isNotNull(), _single_object(text, RATES_MAP).isNotNull())
 
 
 def _envelope(body: Column) -> Column:
-    return F.from_json(body.cast("string"), FEED_ENVELOPE)
+    return _single_object(body, FEED_ENVELOPE)
 
 
 def extract_rates(body: Column) -> Column:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratestream.functions.clock import dir_hour
+from ratestream.functions.clock import dir_hour, hours_between
 from ratestream.operators.ledger import pending_hours
 from ratestream.schemas import HOUR_KEYS
 
@@ -47,7 +47,7 @@ def currency_hour_gaps(lake: DataFrame) -> DataFrame:
         F.max("h").alias("last_hour"),
         F.count(F.lit(1)).alias("hours_with_data"),
     )
-    span = F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + F.lit(1)
+    span = hours_between(F.col("first_hour"), F.col("last_hour")) + F.lit(1)
     return per.select(
         "currency",
         "first_hour",

@@ -25,10 +25,10 @@ def first_inserts(stored: DataFrame) -> DataFrame:
 
 
 def _same(a: Column, b: Column, rel: float) -> Column:
-    both_nan = F.isnan(a) & F.isnan(b)
-    both_null = a.isNull() & b.isNull()
-    close = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
-    return F.coalesce(both_null | both_nan | (a == b) | close, F.lit(False))
+    larger = F.greatest(F.abs(a), F.abs(b))
+    # NaN ranks above infinity, so this leaves finite values only.
+    close = (larger < float("inf")) & (F.abs(a - b) <= F.lit(rel) * larger)
+    return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
 
 
 def reconcile(stored: DataFrame, recomputed: DataFrame, rel: float = 1e-6) -> DataFrame:

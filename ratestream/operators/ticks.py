@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratestream import DEFAULT_TZ
-from ratestream.functions.clock import dir_hour, floor_hour, hour_keys, hour_label, hour_path, local_ntz
+from ratestream.functions.clock import dir_hour, floor_hour, hour_keys, hour_label, hour_path, hours_between, local_ntz
 from ratestream.functions.lines import clean_line, line_fields, tick_time
 from ratestream.functions.payloads import extract_rates, extract_spot, parse_snapshot
 from ratestream.functions.rates import float_rate
@@ -125,7 +125,7 @@ def late_ticks(lake: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     filed = lake.where(F.col("ts").isNotNull()).select(
         "currency", "rate", "ts", dir_hour().alias("hour_start"), own.alias("_own")
     )
-    off = F.timestamp_diff("HOUR", F.col("_own"), F.col("hour_start")).cast("int")
+    off = hours_between(F.col("_own"), F.col("hour_start")).cast("int")
     return filed.where(F.col("_own") != F.col("hour_start")).select(
         "currency", "rate", "ts", "hour_start", off.alias("hours_off")
     )

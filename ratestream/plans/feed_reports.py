@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ratestream.schemas import RAW_TICK
 from ratestream.session import run_folder
 from ratestream.sinks.tables import FolderTable
+from ratestream.sources.lake import JSON_OPTIONS
 from ratestream.sources.tables import read_table
 
 
@@ -117,5 +118,5 @@ def spot_quotes_to_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     schema = StructType([StructField("poll_id", LongType()), *RAW_TICK.fields])
     table = FolderTable(spark, f"{base}/raw_ticks", schema)
     table.append(accepted.select("poll_id", "currency", "rate", "ts"))
-    rejected.write.mode("append").json(f"{base}/quarantine")
+    rejected.write.mode("append").options(**JSON_OPTIONS).json(f"{base}/quarantine")
     return table.read().select("poll_id", "currency", "rate", "ts")

@@ -15,7 +15,7 @@ from ratestream.plans import defaults
 from ratestream.plans.oracle import DIR_HOUR, FLOAT_RATE, LOCAL_TEMPLATE
 from ratestream.session import run_folder
 from ratestream.sinks.lake import write_lake as append_to_lake
-from ratestream.sources.lake import preview_file, read_lake
+from ratestream.sources.lake import JSON_OPTIONS, preview_file, read_lake
 from ratestream.sources.tables import read_table
 
 
@@ -215,11 +215,11 @@ j AS (SELECT coalesce(s.hour_start, l.hour_start) AS hour_start, coalesce(s.curr
              s.max_rate AS smax, l.max_rate AS lmax
       FROM stored s FULL OUTER JOIN lake l ON s.hour_start = l.hour_start AND s.currency = l.currency),
 c AS (SELECT *,
-        (sa IS NULL AND la IS NULL) OR (isnan(sa) AND isnan(la)) OR sa = la OR abs(sa - la) <= 1e-6 * greatest(abs(sa), abs(la)) AS ea,
-        (smin IS NULL AND lmin IS NULL) OR (isnan(smin) AND isnan(lmin)) OR smin = lmin
-          OR abs(smin::DOUBLE - lmin::DOUBLE) <= 1e-6 * greatest(abs(smin::DOUBLE), abs(lmin::DOUBLE)) AS emin,
-        (smax IS NULL AND lmax IS NULL) OR (isnan(smax) AND isnan(lmax)) OR smax = lmax
-          OR abs(smax::DOUBLE - lmax::DOUBLE) <= 1e-6 * greatest(abs(smax::DOUBLE), abs(lmax::DOUBLE)) AS emax
+        sa IS NOT DISTINCT FROM la OR (isfinite(sa) AND isfinite(la) AND abs(sa - la) <= 1e-6 * greatest(abs(sa), abs(la))) AS ea,
+        smin IS NOT DISTINCT FROM lmin OR (isfinite(smin) AND isfinite(lmin)
+          AND abs(smin::DOUBLE - lmin::DOUBLE) <= 1e-6 * greatest(abs(smin::DOUBLE), abs(lmin::DOUBLE))) AS emin,
+        smax IS NOT DISTINCT FROM lmax OR (isfinite(smax) AND isfinite(lmax)
+          AND abs(smax::DOUBLE - lmax::DOUBLE) <= 1e-6 * greatest(abs(smax::DOUBLE), abs(lmax::DOUBLE))) AS emax
       FROM j)
 SELECT hour_start, currency,
        CASE WHEN NOT has_l THEN 'only_stored' WHEN NOT has_s THEN 'only_lake' ELSE 'differs' END AS status,
@@ -259,6 +259,6 @@ def lake_to_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     accepted, rejected = conform.split_raw(_lake(spark, folder))
     table = FolderTable(spark, f"{base}/raw_ticks", RAW_TICK)
     table.append(accepted)
-    rejected.write.mode("append").json(f"{base}/quarantine")
+    rejected.write.mode("append").options(**JSON_OPTIONS).json(f"{base}/quarantine")
     return table.read()
 

@@ -54,16 +54,17 @@ def _frozen(df: DataFrame) -> DataFrame:
 def new_rows(stats: DataFrame, stored: DataFrame, from_hour=None, to_hour=None) -> DataFrame:
     """Statistics rows whose (hour_start, currency) is not in ``stored`` (exact equality).
 
-    Stored rows with a null hour_start match nothing, and neither does a null
-    currency. The stored side is cut to the hours being written first, so the
+    Stored rows with a null hour_start match nothing; a null currency matches
+    itself, so a rerun does not append its rows again. The stored side is cut to the hours being written first, so the
     anti-join's build side stays the size of one run.
     """
-    keys = stored.select(*KEY).where(F.col("hour_start").isNotNull())
+    keys = stored.select(*(F.col(c).alias(c) for c in KEY)).where(F.col("hour_start").isNotNull())
     if from_hour is not None:
         keys = keys.where(F.col("hour_start") >= ntz(truncate_hour(from_hour)))
     if to_hour is not None:
         keys = keys.where(F.col("hour_start") < ntz(truncate_hour(to_hour)))
-    return stats.join(keys, KEY, "left_anti")
+    same = (stats["hour_start"] == keys["hour_start"]) & stats["currency"].eqNullSafe(keys["currency"])
+    return stats.join(keys, same, "left_anti")
 
 
 def append_once(stats: DataFrame, stats_table) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs run over tables of a folder read as streams.
 
-A table file of the folder is read with the file stream source, which
-delivers it as one micro-batch; each job then runs with an available-now
+A table of the folder is read with the file stream source, which delivers its
+files as one micro-batch; each job then runs with an available-now
 trigger into its sink and is read back. Checkpoints and sinks go to a new
 run folder under ``spark.checkpoint.dir``. A deployed job starts the same
 queries on the Kafka source or the landing folder with a processing-time
@@ -15,20 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ratestream import DEFAULT_TZ
 from ratestream.plans import defaults
 from ratestream.plans.oracle import FLOAT_RATE
-from ratestream.schemas import LAKE_TICK, RAW_TICK
+from ratestream.schemas import LAKE_TICK, RAW_TICK, TOPIC_RECORD
 from ratestream.session import run_folder
 from ratestream.sources.lake import read_lake
-from ratestream.sources.topic import topic_archive_stream
+from ratestream.sources.tables import stream_table
 from ratestream.streaming.ingest import ingest_raw_ticks, ingest_snapshots, run_window_stream
 from ratestream.streaming.windows import hourly_stats_stream
 from ratestream.operators.ticks import snapshot_ticks
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """Table ``name`` of a folder read as a stream (its file, once)."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-
-
 def _await(*queries) -> None:
     for query in queries:
         query.awaitTermination()
@@ -47,7 +42,7 @@ def run_hourly_stats_stream(stats: DataFrame, spark: SparkSession, purpose: str)
 
 def stream_hourly_stats(spark: SparkSession, folder: str, grace: str = defaults.GRACE) -> DataFrame:
     """One-hour tumbling-window rate statistics per currency over the lake's ticks, each window once it closes."""
-    ticks = table_stream(spark, folder, "lake_ticks", LAKE_TICK)
+    ticks = stream_table(spark, folder, "lake_ticks", LAKE_TICK)
     stats = hourly_stats_stream(ticks, DEFAULT_TZ, grace)
     return run_hourly_stats_stream(stats, spark, "stream-hourly-stats")
 
@@ -63,7 +58,7 @@ GROUP BY ALL
 
 def stream_snapshot_hourly_stats(spark: SparkSession, folder: str, grace: str = defaults.GRACE) -> DataFrame:
     """Hourly rate statistics straight from topic snapshots, windowed on each record's broker time."""
-    records = topic_archive_stream(spark, folder, "rate_messages.parquet")
+    records = stream_table(spark, folder, "rate_messages", TOPIC_RECORD)
     # The watermark is set on the records, so every record received advances
     # it, including those whose payload holds no rates.
     entries = snapshot_ticks(records.withWatermark("timestamp", grace), keep=("timestamp",))
@@ -88,7 +83,7 @@ GROUP BY ALL
 
 def topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream snapshot records into a fresh hourly lake, filed by local arrival hour; read it back."""
-    records = topic_archive_stream(spark, folder, "rate_messages.parquet")
+    records = stream_table(spark, folder, "rate_messages", TOPIC_RECORD)
     base = run_folder(spark, "topic-to-lake")
     query = ingest_snapshots(records, f"{base}/lake", f"{base}/checkpoint", DEFAULT_TZ)
     _await(query)
@@ -97,7 +92,7 @@ def topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_to_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream accepted snapshot entries into a raw rates table, rejects into quarantine; read the table."""
-    records = topic_archive_stream(spark, folder, "rate_messages.parquet")
+    records = stream_table(spark, folder, "rate_messages", TOPIC_RECORD)
     base = run_folder(spark, "topic-to-raw")
     accepted, rejected = ingest_raw_ticks(records, f"{base}/raw_ticks", f"{base}/quarantine", f"{base}/checkpoint")
     _await(accepted, rejected)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratestream import DEFAULT_TZ
 from ratestream.functions.clock import hour_keys, local_ntz
 from ratestream.schemas import HOUR_KEYS
-from ratestream.sources.files import hadoop_fs
+from ratestream.sources.files import hadoop_fs, path_exists
 from ratestream.sources.lake import JSON_OPTIONS
 
 
@@ -46,6 +46,8 @@ def write_lake(
     file count does not grow with the number of input tasks. Streams are
     never repartitioned here.
     """
+    if path_exists(ticks.sparkSession, f"{root.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{root} is written by a stream, whose readers would not see these rows; use another root")
     if time_col is None:
         filed = ticks.select("currency", "rate", "ts", *HOUR_KEYS)
     else:
@@ -81,7 +83,8 @@ def write_lake(
         if target not in made:
             fs.mkdirs(Path(target))
             made.add(target)
-        fs.rename(src, Path(f"{target}/{name}"))
+        if not fs.rename(src, Path(f"{target}/{name}")):
+            raise OSError(f"could not move {src} to {target}; the files not moved yet are in {staging}")
     # The staging folder was made by this call and is empty of data now.
     fs.delete(jstaging, True)
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# By default, a file stream skips files a week older than the newest one it has seen.
+ANY_AGE = {"maxFileAge": "100000d"}
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` object for a path (HDFS, object store or local)."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratestream.schemas import TOPIC_RECORD
+from ratestream.sources.files import ANY_AGE
 
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -40,15 +41,13 @@ def read_topic(
     return reader.load()
 
 
-def read_topic_archive(spark: SparkSession, path: str, dedupe: bool = True) -> DataFrame:
+def read_topic_archive(spark: SparkSession, path: str, dedupe: bool = False) -> DataFrame:
     """Records of a topic archived as Parquet with the topic source's schema.
 
-    An archiver that delivers at least once may store a record twice; a
-    record is identified by (topic, partition, offset), so copies collapse to
-    one row and the result equals a batch read of the topic from its earliest
-    to its latest offsets. The collapse is one shuffle of the archive, with
-    copies inside a task removed before it; pass ``dedupe=False`` for an
-    archive written exactly once.
+    The result equals a batch read of the topic from its earliest to its
+    latest offsets. An archiver that delivers at least once may store a record
+    twice: with ``dedupe`` copies, which share (topic, partition, offset),
+    collapse to one row, at the cost of a shuffle of every payload.
     """
     records = spark.read.schema(TOPIC_RECORD).parquet(path).select(*RECORD_COLUMNS)
     return records.dropDuplicates(RECORD_KEY) if dedupe else records
@@ -60,7 +59,7 @@ def topic_archive_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
     Each new archive file is picked up once; the stream stands in for the
     Kafka source wherever only the archive is reachable.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(TOPIC_RECORD).options(**ANY_AGE).option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder).select(*RECORD_COLUMNS)
@@ -70,11 +69,12 @@ def read_drop_folder(spark: SparkSession, folder: str, stream: bool = False, fil
     """Lines of the text files in a landing folder: ``file_name``, ``value``.
 
     Line endings (``\\n``, ``\\r\\n``) are removed; empty lines are kept. As a
-    stream, each new file is read once and the position is kept in the
-    query's checkpoint.
+    stream, each new file is read once, however old it is, and the position is
+    kept in the query's checkpoint.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.options(**ANY_AGE) if stream else spark.read
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    lines = reader.format("text").load(folder)
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), "value")
+    lines = reader.format("text").option("lineSep", "\n").load(folder)
+    line = F.regexp_replace("value", "\r$", "")
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), line.alias("value"))

@@ -18,6 +18,7 @@ from ratestream.operators.conform import code_ok
 from ratestream.operators.ticks import snapshot_ticks, split_tick_lines
 from ratestream.functions.rates import float_rate
 from ratestream.schemas import HOUR_KEYS
+from ratestream.sources.files import list_dirs, path_exists
 from ratestream.sources.lake import JSON_OPTIONS
 
 
@@ -32,8 +33,15 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def _check_own_root(spark, root: str) -> None:
+    """A stream's commit log hides all files that it does not list."""
+    if list_dirs(spark, f"{root.rstrip('/')}/[^_.]*") and not path_exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{root} holds rows that were not written by a stream and would no longer be read; use another root")
+
+
 def _lake_writer(stream: DataFrame, root: str, checkpoint: str, fmt: str, trigger: str | None):
     _check_outside(checkpoint, root)
+    _check_own_root(stream.sparkSession, root)
     writer = stream.writeStream.outputMode("append").format(fmt).partitionBy(*HOUR_KEYS)
     if fmt == "json":
         writer = writer.options(**JSON_OPTIONS)
