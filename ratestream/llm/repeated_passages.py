@@ -11,7 +11,7 @@ extended to their full width and compared.
 
 Odd input: null and empty texts have no words; texts shorter than a window
 lose nothing; a passage repeated inside one document stays; an empty table
-gives an empty result. Extra columns are ignored.
+gives an empty result; rows without an id are left out. Extra columns are ignored.
 """
 
 from __future__ import annotations

@@ -16,7 +16,8 @@ windows mostly share theirs.
    their anchors decide which windows are equal, and all but the earliest go.
 
 Odd input: null and empty texts have no bytes; texts shorter than ``LENGTH`` lose
-nothing; an empty table gives an empty result. Extra columns are ignored.
+nothing; an empty table gives an empty result; rows without an id are left out. Extra columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -176,6 +177,8 @@ def _remove(docs: pa.Table, spans: pa.Table) -> pa.Table:
         low, high = np.searchsorted(of, ids), np.searchsorted(of, ids, "right")
         take = np.repeat(low - np.append(0, np.cumsum(high - low)[:-1]), high - low) + np.arange(np.sum(high - low))
         begin = np.repeat(offsets[:-1], high - low)
+        inside = last[take] + LENGTH <= np.repeat(np.diff(offsets), high - low)  # not so for another text under the same id
+        begin, take = begin[inside], take[inside]
         removed = covered(begin + first[take], begin + last[take] + LENGTH, len(data))
         before = np.append(False, removed)[:-1]
         before[offsets[:-1][offsets[:-1] < len(data)]] = False

@@ -23,10 +23,11 @@ def in_blocks(docs: DataFrame, per_partition: int = 4) -> DataFrame:
 
     There are ``per_partition`` blocks for each shuffle partition, so a block
     stays small as the data grows along with ``spark.sql.shuffle.partitions``.
-    Everything grouped by ``block`` shares one exchange of the texts.
+    Everything grouped by ``block`` shares one exchange of the texts. Rows
+    without an id have no place in the order of documents and are left out.
     """
     blocks = per_partition * shuffle_partitions(docs.sparkSession)
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
+    return docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

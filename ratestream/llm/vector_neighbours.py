@@ -179,7 +179,7 @@ def linked_vectors(embeddings: DataFrame) -> DataFrame:
     dense = placed.join(saturated, "root").select(F.col("root").alias("part"), "id", "copies", "vector")
     counted = links.join(pts.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("few"))
     sizes = placed.select("id", "root").join(counted, "id", "left").join(_group_links(dense), "id", "left").select("id", "root", F.coalesce("links", "few", F.lit(0)).alias("links"))
-    result = embeddings.select("vec_id").join(members.join(sizes, "id"), "vec_id", "left")
+    result = embeddings.select("vec_id").join(members.join(sizes, "id").dropDuplicates(["vec_id"]), "vec_id", "left")
     return result.select(
         "vec_id", F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "vec_id").alias("component_id")
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
