@@ -29,7 +29,7 @@ from ratestream.llm.arrays import SPACE, slices, utf8
 from ratestream.llm.tables import documents
 
 VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 REMEMBERED_BYTES = 48
 
 # White space beyond ASCII, in UTF-8: U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
@@ -48,20 +48,28 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-class Codec(dict):
-    """Encoder and decoder of one vocabulary; as a mapping, it holds the ids of pieces seen before."""
+def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    to_byte = {ord(c): b for b, c in enumerate(byte_symbols())}
+    vocabulary = tokenizer.get_vocab()
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        tokens[number] = bytes(map(to_byte.__getitem__, map(ord, token)))
+    return tokens
+
+
+class Encoder(dict):
+    """Encoder of one vocabulary; as a mapping, it holds the ids of pieces seen before."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        to_byte = {ord(c): b for b, c in enumerate(byte_symbols())}
-        vocabulary = self.tokenizer.get_vocab()
-        self.tokens = [b""] * (max(vocabulary.values()) + 1)
+        tokens = token_bytes(self.tokenizer)
+        self.size = len(tokens)
         joined = np.zeros((256, 256), bool)
-        for token, number in vocabulary.items():
-            self.tokens[number] = text = bytes(map(to_byte.__getitem__, map(ord, token)))
-            pair = np.frombuffer(text, np.uint8)
+        for token in tokens:
+            pair = np.frombuffer(token, np.uint8)
             joined[pair[:-1], pair[1:]] = True
         self.border = ~joined & ~SPACE[:, None] & SPACE[None, :]
 
@@ -88,15 +96,22 @@ class Codec(dict):
         ids = [self[text[i:j]] for i, j in zip(at, at[1:])]
         return [b"".join(ids[i:j]) for i, j in zip(first, first[1:])]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of the ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The encoder of a vocabulary file, loaded once in each Python worker."""
+    return Encoder(path)
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
-    """The codec of a vocabulary file, loaded once in each Python worker."""
-    return Codec(path)
+def decoder(path: str) -> list[bytes]:
+    """The bytes of each token of a vocabulary file, loaded once in each Python worker."""
+    return token_bytes(Tokenizer.from_file(path))
+
+
+def text_of(ids: bytes, tokens: list[bytes]) -> str:
+    """The text of the ids; bytes that are not UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -104,8 +119,9 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch)):
-            ids = codec(path).encode(part.column("text"))
+            ids = encoder(path).encode(part.column("text"))
             yield pa.record_batch({"doc_id": part.column("doc_id"), "n_tokens": np.array([len(x) // 4 for x in ids], np.int64), "ids": pa.array(ids, pa.binary())})
+        encoder(path).clear()  # the worker lives on, and later steps need its memory
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
@@ -115,7 +131,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "ids", 4 << 20)):
-            yield part.append_column("text", pa.array([codec(path).decode(x) for x in part.column("ids").to_pylist()], pa.string()))
+            yield part.append_column("text", pa.array([text_of(x, decoder(path)) for x in part.column("ids").to_pylist()], pa.string()))
 
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids binary, text string")
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ratestream.llm.arrays import mix, slices
-from ratestream.llm.bpe_codec import VOCABULARY, codec, vocabulary_path
+from ratestream.llm.bpe_codec import VOCABULARY, encoder, vocabulary_path
 from ratestream.llm.tables import documents, stored
 from ratestream.session import run_folder
 
@@ -58,9 +58,9 @@ def sequences(docs: DataFrame, path: str) -> DataFrame:
     """(task, number, n_tokens, tokens): the packed texts of each task; tokens are 16-bit integers, n_tokens leaves out the filling."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = codec(path)
-        end = encoder.tokenizer.token_to_id(END)
-        if len(encoder.tokens) > 1 << 16:
+        codes = encoder(path)
+        end = codes.tokenizer.token_to_id(END)
+        if codes.size > 1 << 16:
             raise ValueError("the vocabulary has more ids than 16 bits can hold")
         task, number, rest = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
 
@@ -70,12 +70,13 @@ def sequences(docs: DataFrame, path: str) -> DataFrame:
 
         mark = np.array([end], "<u4").tobytes()
         for part in (p for batch in batches for p in slices(batch)):
-            ids = np.frombuffer(mark.join([*encoder.encode(part.column("text")), b""]), "<u4").astype("<u2")
+            ids = np.frombuffer(mark.join([*codes.encode(part.column("text")), b""]), "<u4").astype("<u2")
             rest = np.append(rest, ids)
             whole = len(rest) // LENGTH
             if whole:
                 yield rows(rest[: whole * LENGTH], np.full(whole, LENGTH))
                 number, rest = number + whole, rest[whole * LENGTH :]
+        codes.clear()
         if len(rest):
             yield rows(np.append(rest, np.full(LENGTH - len(rest), end, "<u2")), np.array([len(rest)]))
 
