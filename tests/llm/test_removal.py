@@ -70,10 +70,12 @@ def test_lines(spark):
     for i, text in enumerate(texts()):
         lines = [] if text is None else text.split("\n")
         gone = set()
-        for at in range(len(lines) - 2):
-            if tuple(lines[at : at + 3]) in seen:
-                gone |= {at, at + 1, at + 2}
-            seen.add(tuple(lines[at : at + 3]))
+        for at, size in ((at, size) for size in (1, 2, 3) for at in range(len(lines) - size + 1)):
+            run = tuple(lines[at : at + size])
+            if size == 3 or len(WORDS.findall("\n".join(run).encode())) >= 50:
+                if run in seen:
+                    gone |= set(range(at, at + size))
+                seen.add(run)
         want[3 * i] = len(lines), len(gone), None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_repeated_lines(rows(spark, texts())).collect()}
     assert got == want
