@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,18 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.toDF("id", "component")
         seen = state
         edges = stored(_stars(_stars(edges, True), False), "links")
+
+
+def reached(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column of a matrix of links, the least column that links reach.
+
+    For a row without links this is the number of columns, for a column without links the column itself.
+    """
+    none = linked.shape[1]
+    column = np.arange(none)
+    while True:
+        row = np.where(linked, column, none).min(axis=1, initial=none)
+        least = np.minimum(column, np.where(linked, row[:, None], none).min(axis=0, initial=none))
+        if (least == column).all():
+            return row, column
+        column = least[least]

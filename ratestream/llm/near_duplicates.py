@@ -9,11 +9,15 @@ band and the bands after it, in ranges that split even a band that very many
 documents share. A document is compared with the one before it, which has the longest run of
 registers in common with it, with the first one of its band in the range, and with
 the least id of its band: three comparisons for each band, not one for every pair.
-With 32 sorted orders, similar documents meet directly or through documents similar
-to both.
+With 32 sorted orders, most similar documents meet directly or through documents
+similar to both.
 Agreeing registers, corrected for chance, estimate the similarity and drop pairs
 that are out of question; the others are confirmed on their full sets.
 
+Whatever shares a band but is not in one group after that is compared completely, in
+blocks of bounded size: first on the registers, then, where those agree well enough,
+on the full sets. A block yields a link for each document, not one for each pair.
+
 Odd input: null texts and texts without words have an empty set and link with
 nothing; texts with fewer words than a shingle count as one shingle. An empty
 table gives an empty result. Extra columns are ignored.
@@ -29,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratestream.llm.arrays import Words, mix, prefix_hash, slices, span_hash, utf8
-from ratestream.llm.components import components
+from ratestream.llm.components import components, reached
 from ratestream.llm.tables import documents, stored
 
 WIDTH = 5
@@ -37,6 +41,8 @@ PERCENT = 75
 REGISTERS = 128
 PER_BAND = 4
 MANTISSA = 10
+BLOCK = 512  # documents on each side of a complete comparison
+COLUMNS = 4096  # shingles that are counted at a time
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest long, bands array<long>"
 
@@ -105,14 +111,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": low[low < high], "b": high[low < high]})
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose estimated similarity is not more than five standard errors below the limit."""
+def _in_question(agreeing: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the similarity estimated from the share of agreeing registers is not more than five standard errors below the limit."""
     chance, limit = 2.0**-MANTISSA / 2, PERCENT / 100
+    filled = REGISTERS * -np.expm1(-size / REGISTERS)
+    return (agreeing - chance) / (1 - chance) > limit - 5 * np.sqrt(limit * (1 - limit) / filled)
+
+
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that may be similar enough by their registers."""
     for batch in batches:
         a, b = (batch.column(c).flatten().to_numpy().view(np.uint16).reshape(-1, REGISTERS) for c in ("a_bands", "b_bands"))
-        estimate = ((a == b).mean(axis=1) - chance) / (1 - chance)
-        filled = REGISTERS * -np.expm1(-batch.column("size").to_numpy() / REGISTERS)
-        keep = estimate > limit - 5 * np.sqrt(limit * (1 - limit) / filled)
+        keep = _in_question((a == b).mean(axis=1), batch.column("size").to_numpy())
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
@@ -136,6 +146,78 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(likely.join(side(docs, "text", "a"), "a").join(side(docs, "text", "b"), "b").mapInArrow(_confirmed, "a long, b long"), "links")
 
 
+def _candidates(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Documents of two blocks of bands that may be similar to one of another group; a pair counts in the first band it shares."""
+    columns = ["part", "row", "col", "doc_id", "root"]
+    if not left.num_rows or not right.num_rows:
+        return left.select(columns).slice(0, 0)
+    a, b = (side["bands"].combine_chunks().flatten().to_numpy().reshape(side.num_rows, -1) for side in (left, right))
+    band, key, root = ([side[c].to_numpy() for side in (left, right)] for c in ("band", "key", "root"))
+    i, j = np.nonzero((key[0][:, None] == key[1]) & (band[0][:, None] == band[1]) & (root[0][:, None] != root[1]))
+    chosen = [np.zeros((2, 0), np.int64)]
+    for at in range(0, len(i), BLOCK * 64):
+        x, y = i[at : at + BLOCK * 64], j[at : at + BLOCK * 64]
+        first = (a[x] == b[y]).argmax(axis=1) == band[0][x]
+        x, y = x[first], y[first]
+        agreeing = (a[x].view(np.uint16) == b[y].view(np.uint16)).mean(axis=1)
+        likely = _in_question(agreeing, left["n_shingles"].to_numpy()[x])
+        for side, at_side, of_side in ((left, np.unique(x[likely]), root[0]), (right, np.unique(y[likely]), root[1])):
+            chosen.append(np.stack([side["doc_id"].to_numpy()[at_side], of_side[at_side]]))
+    ids, roots = np.unique(np.concatenate(chosen, axis=1), axis=1)
+    return pa.table({c: pa.repeat(left[c][0], len(ids)) for c in columns[:3]} | {"doc_id": ids, "root": roots})
+
+
+def _joined(block: pa.Table) -> pa.Table:
+    """Links (a, b) between the roots that similar documents of a block connect, from the full sets of every pair."""
+    sets, done = [], 0
+    for part in slices(block):
+        of, hashes = shingles(part.column("text"))
+        sets.append((of + done, hashes))
+        done += part.num_rows
+    of, hashes = (np.concatenate(x) for x in zip(*sets))
+    sizes = np.bincount(of, minlength=done)
+    _, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    of, column = of[times[column] > 1], (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    order = np.argsort(column)
+    of, column = of[order], column[order]
+    both = np.zeros((done, done))
+    for start in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((done, COLUMNS), np.float32)
+        has[of[low:high], column[low:high] - start] = 1
+        both += has @ has.T
+    np.fill_diagonal(both, sizes)
+    row, _ = reached(100 * both >= PERCENT * (sizes[:, None] + sizes - both))
+    root = block["root"].to_numpy()
+    new = root != root[row]
+    return pa.table({"a": root[new], "b": root[row[new]]})
+
+
+def _links_across(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between documents (doc_id, n_shingles, bands, root) that share a band but not yet a root, from a complete comparison."""
+    members = placed.select("doc_id", "root", F.posexplode("bands").alias("band", "key"))
+    roots = members.groupBy("band", "key", "root").agg(F.count("*").alias("size"))
+    bands = roots.groupBy("band", "key").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size")).where("size > main.size")
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    bands = bands.select("band", "key", F.col("main.root").alias("main"), blocks(F.col("size") - F.col("main.size")).alias("rows"), blocks(F.col("size")).alias("cols"))
+    members = stored(members.join(bands, ["band", "key"]).join(placed.drop("root"), "doc_id"), "band-members")
+
+    # Small bands share parts; a large one has a part of its own, in several blocks. Of two
+    # documents with different roots, one at least is outside the band's largest group.
+    parts = max(1, members.where("cols = 1").count() // BLOCK)
+    band = F.xxhash64("band", "key")
+    members = members.withColumn("part", F.when(F.col("cols") == 1, F.pmod(band, F.lit(parts))).otherwise(band))
+    block = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    side = lambda rows, row, col: rows.select("part", "band", "key", row.alias("row"), col.alias("col"), "doc_id", "root", "n_shingles", "bands")
+    cell = ["part", "row", "col"]
+    left = side(members.where("root <> main"), block("rows"), every("cols"))
+    right = side(members.select(*(F.col(c).alias(c) for c in members.columns)), every("rows"), block("cols"))
+    likely = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(_candidates, "part long, row int, col int, doc_id long, root long")
+    likely = stored(likely, "likely-members")
+    return stored(likely.join(docs, "doc_id").groupBy(*cell).applyInArrow(_joined, "a long, b long"), "links-across")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's set size, component (least id that links reach), and whether it is the one to keep."""
     docs = docs.select("doc_id", "text")
@@ -152,6 +234,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = members.join(centres, ["band", "key"]).select("a", F.col("doc_id").alias("b")).where("a < b")
     found = components(_links(sides.unionByName(stars).distinct(), sets, docs))
 
+    placed = sets.join(found.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
+    across = _links_across(placed.select("doc_id", "n_shingles", "bands", F.coalesce("component", "doc_id").alias("root")), docs)
+    if not across.isEmpty():
+        found = components(found.toDF("a", "b").unionByName(across))
+
     copies = sets.select("digest", "n_shingles", F.col("doc_id").alias("id")).join(found, "id", "left")
     copies = copies.select("digest", "n_shingles", F.coalesce("component", "id").alias("component"))
     result = sketches.drop("bands").join(copies, ["digest", "n_shingles"], "left").withColumn("component_id", F.coalesce("component", "doc_id"))

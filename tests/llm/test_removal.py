@@ -98,6 +98,13 @@ def test_near_duplicates(spark):
     assert near_duplicates(rows(spark, [])).count() == 0
 
 
+def test_near_duplicates_of_a_shared_template(spark):
+    """Made-up pages that are similar enough only to the bare template, which has the greatest id."""
+    template = " ".join(f"t{i}" for i in range(204))
+    pages = [template + "".join(f" p{page}x{i}" for i in range(62)) for page in range(300)]
+    assert {r.component_id for r in near_duplicates(rows(spark, [*pages, template])).collect()} == {0}
+
+
 def test_merging_sorted_runs():
     rng = random.Random(2)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(rng.randint(0, 40))) for _ in range(7)]
