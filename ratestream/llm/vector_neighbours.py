@@ -1,15 +1,13 @@
-"""Near-equal embeddings of one label, through a neighbour graph that is refined step by step.
+"""Near-equal embeddings of one label, from an exact search.
 
-Equal vectors are one point from the start. The first lists hold the points next to
-each other in several random sort orders. Then neighbours of neighbours meet
-(NN-descent): each point's list and the points that list it are compared with each
-other, and everyone keeps the ``NEIGHBOURS`` best. A point whose whole list is linked
-may have more links than the list can hold. Such saturated points are joined to
-groups by their links, and the lists of a group are enlarged to the whole group, in
-blocks of rows whose products are counted but never sent as pairs.
-
-The search is audited: a bounded sample of points is compared with all others, and
-while too few of its links were found, the graph is refined further.
+Equal vectors are one point from the start. Some points of each label are pivots, and
+every point is at home in the cell of the pivot it is closest to. It is also a guest
+in each cell whose border is near enough for a linked point to lie behind it, so all
+links of a point are found where its neighbours are at home. Cells are compared in
+blocks of bounded size: links are counted there, and a block yields a row for each
+linked point, not one for each pair. Close clusters keep to few cells; vectors spread
+evenly in many dimensions are guests almost everywhere, and the work then grows with
+the square of the label's size.
 
 Odd input: vectors that are null, zero, or hold null or non-finite components, and
 those with a null label, link with nothing. An empty table gives an empty result.
@@ -25,20 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratestream.llm.components import components
+from ratestream.llm.components import components, reached
 from ratestream.llm.tables import stored
 from ratestream.sources.tables import read_table
 
 COSINE = 0.98
-NEIGHBOURS = 12
-ORDERS = 12
-BESIDE = 4
-BLOCK = 512
-AUDITED = 256
-RECALL = 0.98
-MOST_ROUNDS = 6
+BLOCK = 2048  # points on each side of a comparison
+MOST_PIVOTS = 20_000
 
-EDGE_SCHEMA = "a long, b long, cosine double"
+# No linked points are further apart than this; the last term covers rounding.
+REACH = (2 - 2 * COSINE) ** 0.5 + 1e-9
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -60,125 +54,65 @@ def points(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return same, stored(member, "members")
 
 
-def _sorted_neighbours(pts: DataFrame, seed: int) -> DataFrame:
-    """Points close to each other in sort orders by random signs and one random direction."""
+def _in_cells(pts: DataFrame) -> DataFrame:
+    """(label, cell, home, id, copies, vector): each point in its own cell and in those that may hold points linked to it."""
+    pts = pts.withColumn("label", F.col("label").cast("string"))
+    chosen = pts.where(F.pmod(F.xxhash64("id"), F.lit(BLOCK)) == 0).orderBy(F.xxhash64("id")).limit(MOST_PIVOTS).select("label", "vector").toArrow().combine_chunks()
+    labels = np.array(chosen["label"].to_pylist(), object)
+    unit = _unit(chosen["vector"].combine_chunks()) if len(labels) else np.zeros((0, 1))
+    pivots = {label: unit[labels == label] for label in set(labels)}
 
-    def directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = _unit(batch.column("vector"))
-            for order in range(ORDERS):
-                normal = np.random.default_rng([seed, order]).standard_normal((unit.shape[1], 7))
-                side = unit @ normal
-                signs = (side[:, 1:] > 0) @ (1 << np.arange(6))
-                yield pa.record_batch({"order": np.full(len(unit), order), "label": batch.column("label").cast(pa.string()), "signs": signs, "place": side[:, 0], "id": batch.column("id"), "vector": batch.column("vector")})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit, ids = _unit(batch.column("vector")), batch.column("id").to_numpy()
-            group = pa.StructArray.from_arrays([batch.column("order"), batch.column("label")], ["order", "label"]).to_pylist()
-            group = np.unique([f"{g['order']} {g['label']}" for g in group], return_inverse=True)[1] if group else np.zeros(0, int)
-            for step in range(1, BESIDE + 1):
-                same = np.flatnonzero(group[step:] == group[:-step])
-                cosine = np.einsum("ij,ij->i", unit[same], unit[same + step])
-                yield _both_ways(ids[same], ids[same + step], cosine)
-
-    order = ["order", "label", "signs", "place"]
-    rows = pts.mapInArrow(directions, "order long, label string, signs long, place double, id long, vector array<double>")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, EDGE_SCHEMA)
-
-
-def _both_ways(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"a": np.append(a, b).astype(np.int64), "b": np.append(b, a).astype(np.int64), "cosine": np.append(cosine, cosine)})
-
-
-def _best(edges: DataFrame) -> DataFrame:
-    """The best neighbours of each point, from rows pre-aggregated in every task."""
-    ranked = edges.where("a <> b").groupBy("a").agg(F.expr(f"slice(sort_array(collect_set(struct(cosine, b)), false), 1, {NEIGHBOURS})").alias("best"))
-    return stored(ranked.select("a", F.inline("best")).select("a", "b", "cosine"), "neighbours")
-
-
-def _refined(graph: DataFrame, pts: DataFrame) -> DataFrame:
-    """One round: the neighbours of each point, and the points it neighbours, are compared with each other."""
-    least = graph.groupBy("a").agg(F.min("cosine").alias("least"))
-    sides = graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    # Points that very many others list meet in groups of bounded size.
-    group = F.pmod(F.xxhash64("b"), F.ceil(F.col("degree") / (2 * NEIGHBOURS)))
-    sides = sides.join(sides.groupBy("a").agg(F.count("*").alias("degree")), "a").select("a", group.alias("part"), "b")
-    known = pts.select(F.col("id").alias("b"), "vector").join(least.withColumnRenamed("a", "b"), "b")
-    lists = sides.join(known, "b").groupBy("a", "part").agg(F.collect_list("b").alias("ids"), F.collect_list("least").alias("least"), F.flatten(F.collect_list("vector")).alias("vector"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for ids, least, flat in zip(*(batch.column(c) for c in ("ids", "least", "vector"))):
-                ids, least = ids.values.to_numpy(), least.values.to_numpy()
-                unit = flat.values.to_numpy().reshape(len(ids), -1)
-                unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-                cosine = unit @ unit.T
-                np.fill_diagonal(cosine, -2)
-                i, j = np.nonzero(cosine > least[:, None])
-                found.append((ids[i], ids[j], cosine[i, j]))
-            yield pa.record_batch(dict(zip("a b cosine".split(), map(np.concatenate, zip(*found)))))
-
-    return _best(graph.unionByName(lists.select("ids", "least", "vector").mapInArrow(compare, EDGE_SCHEMA)))
-
-
-def _audit(graph: DataFrame, pts: DataFrame) -> float:
-    """The share of a sample's links that the graph has; lists full of links count as found."""
-    sample = pts.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", F.col("label").cast("string").alias("label"), "vector").toArrow().combine_chunks()
-    if not sample.num_rows:
-        return 1.0
-    unit, ids, labels = _unit(sample["vector"].combine_chunks()), sample["id"].to_numpy(), np.array(sample["label"].to_pylist())
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            other = np.array(batch.column("label").cast(pa.string()).to_pylist())
-            i, j = np.nonzero((unit @ _unit(batch.column("vector")).T >= COSINE) & (labels[:, None] == other[None, :]))
-            yield pa.record_batch({"a": ids[i], "b": batch.column("id").to_numpy()[j]})
-
-    true = pts.mapInArrow(links, "a long, b long").where("a <> b").groupBy("a").agg(F.count("*").alias("size"))
-    found = graph.where(F.col("cosine") >= COSINE).groupBy("a").agg(F.count("*").alias("found"))
-    sizes = true.join(found, "a", "left").select(F.least("size", F.lit(NEIGHBOURS)).alias("size"), F.coalesce("found", F.lit(0)).alias("found"))
-    size, found = sizes.agg(F.sum("size"), F.sum(F.least("size", "found"))).first()
-    return found / size if size else 1.0
-
-
-def _group_links(members: DataFrame) -> DataFrame:
-    """(id, links): for points (part, id, copies, vector) of groups, the vectors linked to each, counted block by block."""
-    blocks = members.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = members.join(blocks, "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    left = rows.select("part", F.col("block").alias("row"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("col"), "id", "vector")
-    rows = rows.select(*(F.col(c).alias(c) for c in rows.columns))  # columns of their own for the other side
-    right = rows.select("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("row"), F.col("block").alias("col"), "id", "copies", "vector")
-
-    def count(a: pa.Table, b: pa.Table) -> pa.Table:
-        if not a.num_rows or not b.num_rows:
-            return pa.table({"id": np.zeros(0, np.int64), "links": np.zeros(0, np.int64)})
-        linked = _unit(a["vector"].combine_chunks()) @ _unit(b["vector"].combine_chunks()).T >= COSINE
-        linked &= a["id"].to_numpy()[:, None] != b["id"].to_numpy()[None, :]
-        return pa.table({"id": a["id"], "links": linked @ b["copies"].to_numpy()})
-
-    keys = ["part", "row", "col"]
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+            unit, label = _unit(batch.column("vector")), np.array(batch.column("label").to_pylist(), object)
+            for name in set(label):
+                at = np.flatnonzero(label == name)
+                row, cell, home = np.arange(len(at)), np.zeros(len(at), int), np.ones(len(at), bool)
+                if name in pivots:
+                    near = unit[at] @ pivots[name].T
+                    own = near.argmax(axis=1)
+                    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots[name] @ pivots[name].T)) + 1e-6
+                    row, cell = np.nonzero(near[row, own][:, None] - near <= REACH * apart[own] + 1e-9)
+                    home = cell == own[row]
+                part = batch.take(pa.array(at[row]))
+                yield pa.record_batch({"label": part.column("label"), "cell": cell, "home": home, "id": part.column("id"), "copies": part.column("copies"), "vector": part.column("vector")})
+
+    return pts.select("label", "id", "copies", "vector").mapInArrow(deal, "label string, cell long, home boolean, id long, copies long, vector array<double>")
+
+
+def _compared(a: pa.Table, b: pa.Table) -> pa.Table:
+    """(id, links, root) for two blocks: how many vectors of ``b`` each point of ``a`` is linked to, and a point that stands for all that links connect."""
+    if not a.num_rows or not b.num_rows:
+        return pa.table({c: np.zeros(0, np.int64) for c in ("id", "links", "root")})
+    ids, others = a["id"].to_numpy(), b["id"].to_numpy()
+    linked = _unit(a["vector"].combine_chunks()) @ _unit(b["vector"].combine_chunks()).T >= COSINE
+    linked &= ids[:, None] != others
+    i, j = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    linked = linked[np.ix_(i, j)]
+    row, column = reached(linked)
+    return pa.table({"id": np.append(ids[i], others[j]), "links": np.append(linked @ b["copies"].to_numpy()[j], 0 * j), "root": others[j][np.append(row, column)]})
+
+
+def _links(members: DataFrame) -> DataFrame:
+    """(id, links, root) from the comparison of all points of each cell with those at home there, block by block."""
+    cell = ["label", "cell"]
+    blocks = members.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = members.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = rows.select(*cell, F.col("block").alias("row"), every.alias("col"), "id", "vector")
+    rows = rows.where("home").select(*(F.col(c).alias(c) for c in rows.columns))  # columns of their own for the other side
+    right = rows.select(*cell, every.alias("row"), F.col("block").alias("col"), "id", "copies", "vector")
+    keys = [*cell, "row", "col"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_compared, "id long, links long, root long")
 
 
 def linked_vectors(embeddings: DataFrame) -> DataFrame:
     """Each vector's number of links, its component (least id that links reach), and whether it is the one to keep."""
     pts, members = points(embeddings)
-    graph = _refined(_best(_sorted_neighbours(pts, 0)), pts)
-    for seed in range(1, MOST_ROUNDS):
-        if _audit(graph, pts) >= RECALL:
-            break
-        graph = _refined(_best(graph.unionByName(_sorted_neighbours(pts, seed))), pts)
-
-    links = graph.where(F.col("cosine") >= COSINE)
-    links = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).select("a", "b").distinct(), "links")
-    found = components(links).withColumnRenamed("component", "root")
-    placed = pts.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    saturated = links.groupBy("a").count().where(F.col("count") >= NEIGHBOURS).join(placed.select(F.col("id").alias("a"), "root"), "a").select("root").distinct()
-    dense = placed.join(saturated, "root").select(F.col("root").alias("part"), "id", "copies", "vector")
-    counted = links.join(pts.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("few"))
-    sizes = placed.select("id", "root").join(counted, "id", "left").join(_group_links(dense), "id", "left").select("id", "root", F.coalesce("links", "few", F.lit(0)).alias("links"))
+    links = stored(_links(stored(_in_cells(pts), "cells")), "links")
+    found = components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("component", "root")
+    sizes = pts.select("id").join(found, "id", "left").join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+    sizes = sizes.select("id", F.coalesce("root", "id").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
     result = embeddings.select("vec_id").join(members.join(sizes, "id").dropDuplicates(["vec_id"]), "vec_id", "left")
     return result.select(
         "vec_id", F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "vec_id").alias("component_id")

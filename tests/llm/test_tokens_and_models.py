@@ -72,6 +72,15 @@ def test_linked_vectors(spark):
     assert {i: g for i, (_, g) in got.items()} == group
 
 
+def test_links_between_tight_groups(spark):
+    """Two groups of 40 near copies, with all links across at a cosine of about 0.988."""
+    rng = np.random.default_rng(4)
+    ends = np.eye(16)[0], np.eye(16)[0] * 0.988 + np.eye(16)[1] * (1 - 0.988**2) ** 0.5
+    rows = [(i, (ends[i % 2] + rng.standard_normal(16) * 1e-4).tolist(), 1) for i in range(80)]
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(79, 0)}
+
+
 def test_leaks_keep_their_slots_consistent(spark):
     question = "If 12 trains leave the old station every day and 12 trains come back with Anna then how many km do they go in 30 days"
     other = question.replace("12", "45").replace("Anna", "Boris").replace("30", "7")
