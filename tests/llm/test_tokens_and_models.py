@@ -4,6 +4,7 @@ import os
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -81,6 +82,19 @@ def test_links_between_tight_groups(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(79, 0)}
 
 
+def test_rare_links_in_a_large_label(spark):
+    """Made-up vectors spread in all directions, of which 100 have one close neighbour each."""
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((20_000, 64))
+    vectors[-100:] = vectors[:100] + rng.standard_normal((100, 64)) * 0.17
+    table = pa.table({"vec_id": np.arange(20_000), "embedding": vectors.tolist(), "label": np.ones(20_000, int)})
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = np.flatnonzero((unit[:100] * unit[-100:]).sum(axis=1) >= 0.98)
+    assert len(linked) > 50
+    got = linked_vectors(spark.createDataFrame(table)).where("n_links > 0").collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(i + side, 1, i) for i in linked.tolist() for side in (0, 19_900)}
+
+
 def test_leaks_keep_their_slots_consistent(spark):
     question = "If 12 trains leave the old station every day and 12 trains come back with Anna then how many km do they go in 30 days"
     other = question.replace("12", "45").replace("Anna", "Boris").replace("30", "7")
