@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["lake_ticks", "rate_messages", "tick_lines", "feed_polls", "progress_log", "stored_hour_stats", "events"]
+TABLES = ["lake_ticks", "rate_messages", "tick_lines", "feed_polls", "progress_log", "stored_hour_stats", "events", "documents"]
 
 
 def norm(v):
