@@ -37,7 +37,7 @@ from ratestream.llm.tables import shuffle_partitions, stored
 MIN_LENGTH = 6
 MIN_COUNT = 5
 RATIO = 5
-COUNTED = 500_000  # distinct words that a task counts before it passes them on
+COUNTED = 200_000  # distinct words that a task counts before it passes them on
 PARTITION_WORDS = 5_000
 
 # Unaccented and accented Latin letters, as texts are searched after A to Z became a to z.
