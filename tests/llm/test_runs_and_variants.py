@@ -89,8 +89,9 @@ def test_variants_equal_brute_force_whatever_the_partition_size(spark, monkeypat
 
 
 def test_only_plain_capitals_are_lowered_and_an_empty_table_gives_no_words(spark):
-    counts = spelling_variants.word_counts(docs(spark, ["ÉCOLES-école2écoles Écolés " * 5]), 5).collect()
-    assert {tuple(r) for r in counts} == {("Écoles", 5), ("école", 5), ("écoles", 5), ("Écolés", 5)}
+    text = "\u00c9COLES-\u00e9cole2\u00e9coles \u00c9col\u00e9s " * 5
+    counts = spelling_variants.word_counts(docs(spark, [text]), 5).collect()
+    assert {tuple(r) for r in counts} == {(w, 5) for w in ("\u00c9coles", "\u00e9cole", "\u00e9coles", "\u00c9col\u00e9s")}
     assert spelling_variants.spelling_variants(docs(spark, [])).count() == 0
 
 
