@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from ratestream.schemas import FEED_ENVELOPE, RATES_MAP
 
@@ -16,16 +16,21 @@ def decode_payload(records: DataFrame) -> DataFrame:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _single_object(text: Column, schema) -> Column:
+def _single_object(text: Column, schema: MapType | StructType) -> Column:
     """The text parsed as one JSON object; null for anything else, also for text after the object.
 
-    Spark's parser stops after the first value. As the only element of an
-    array, that value must be followed by the array's end.
+    Spark's parser stops after the first value. So the text is read as the
+    first of two elements of an array; the second holds a hash of the text,
+    which is only found there if the text is exactly one value.
     """
     text = text.cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT)
-    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(elements) == 1)
-    return F.when(whole, elements[0])
+    mark = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(',{"data":{"base":"'), mark, F.lit('"}}]'))
+    elements = F.from_json(pair, ArrayType(schema), STRICT)
+    last = F.get(elements, F.lit(1))["data"]
+    found = last["base"] == mark if isinstance(schema, StructType) else last == F.concat(F.lit('{"base":"'), mark, F.lit('"}'))
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(elements) == 2) & found
+    return F.when(whole, F.get(elements, F.lit(0)))
 
 
 def parse_snapshot(payload: Column) -> Column:

@@ -10,6 +10,7 @@ from ratestream.functions.clock import dir_hour, hours_between
 from ratestream.functions.payloads import is_json_object, parse_snapshot
 from ratestream.functions.rates import float_rate
 from ratestream.operators.stats import hourly_stats
+from ratestream.schemas import HOUR_KEYS
 
 INFINITY = float("inf")
 
@@ -92,6 +93,71 @@ def rebased_snapshots(records: DataFrame, base: str = "ILS") -> DataFrame:
     return each.select("partition", "offset", "timestamp", F.col("entry.key").alias("currency"), rate.alias("rate"))
 
 
+def hourly_levels(lake: DataFrame) -> DataFrame:
+    """Each currency's median usable rate in each lake hour."""
+    return median_levels(lake, HOUR_KEYS).select("currency", dir_hour().alias("hour_start"), "level")
+
+
+def correlations(lake: DataFrame, min_hours: int = 24) -> DataFrame:
+    """How closely the hourly changes of every two currencies go together.
+
+    A change is the logarithm of an hour's level over that of the hour before,
+    where both exist. Pairs are formed from changes, of which there is one for
+    each currency and hour however many ticks there are, and their sums are
+    combined before the shuffle. Pairs with fewer than ``min_hours`` common
+    hours are left out, and so are those in which one side never changed.
+    """
+    hours = Window.partitionBy("currency").orderBy("hour_start")
+    next_hour = hours_between(F.lag("hour_start").over(hours), F.col("hour_start")) == 1
+    change = F.when(next_hour, F.log(F.col("level") / F.lag("level").over(hours)))
+    changes = hourly_levels(lake).select("hour_start", "currency", change.alias("change")).where("change is not null")
+    side = lambda name: changes.select("hour_start", F.col("currency").alias(f"currency_{name}"), F.col("change").alias(name))
+    pairs = side("a").join(side("b"), "hour_start").where("currency_a < currency_b").groupBy("currency_a", "currency_b")
+    moved = lambda c: F.max(F.abs(c)) > 0
+    compared = pairs.agg(F.count("*").alias("hours"), F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("correlation"), (moved("a") & moved("b")).alias("moved"))
+    return compared.where((F.col("hours") >= min_hours) & F.col("moved")).drop("moved")
+
+
+def worst_falls(lake: DataFrame) -> DataFrame:
+    """Each currency's greatest fall against the dollar between two hours, and when it was made up for.
+
+    Rates are units per dollar, so a currency falls when its rate rises. Of
+    equal falls the earliest low counts, then the earliest peak.
+    """
+    levels = hourly_levels(lake)
+    hours = Window.partitionBy("currency").orderBy("hour_start")
+    peak = F.min(F.struct("level", "hour_start")).over(hours.rowsBetween(Window.unboundedPreceding, -1))
+    falls = levels.withColumn("peak", peak).withColumn("fall", 1 - F.col("peak.level") / F.col("level")).where("fall > 0")
+    worst = falls.groupBy("currency").agg(F.max_by(F.struct("peak", "fall", F.col("hour_start").alias("low_hour")), F.struct("fall", -F.unix_date(F.to_date("hour_start")), -F.hour("hour_start"))).alias("worst"))
+    worst = worst.select("currency", "worst.*")
+    later = levels.select("currency", F.col("level").alias("later_level"), F.col("hour_start").alias("recovered_hour"))
+    recovered = worst.join(later, "currency").where("recovered_hour > low_hour and later_level <= peak.level").groupBy("currency").agg(F.min("recovered_hour").alias("recovered_hour"))
+    return worst.join(recovered, "currency", "left").select("currency", F.col("peak.hour_start").alias("peak_hour"), "low_hour", "fall", "recovered_hour")
+
+
+def hourly_summaries(lake: DataFrame, k: int = 400) -> DataFrame:
+    """A quantile sketch of the finite rates of each currency and lake hour, to be stored and merged.
+
+    Its size is bounded by ``k``, whatever the number of ticks; with 400, ranks are off by less than one percent.
+    """
+    rate = finite(float_rate(F.col("rate")))
+    rated = lake.where("currency is not null").select(*HOUR_KEYS, "currency", rate.alias("rate")).where("rate is not null")
+    return rated.groupBy(*HOUR_KEYS, "currency").agg(F.kll_sketch_agg_float("rate", F.lit(k)).alias("sketch"))
+
+
+def period_percentiles(summaries: DataFrame, k: int = 400) -> DataFrame:
+    """The usual range of each currency's rates per day, week and month, from stored hourly summaries."""
+    day = F.make_date("year", "month", "day")
+    starts = F.create_map(*(x for name in ("day", "week", "month") for x in (F.lit(name), F.date_trunc(name, day).cast("date"))))
+    periods = summaries.select("currency", "sketch", F.explode(starts).alias("period", "period_start"))
+    merged = periods.groupBy("currency", "period", "period_start").agg(F.kll_merge_agg_float("sketch", F.lit(k)).alias("sketch"))
+    percentile = lambda p: F.kll_sketch_get_quantile_float("sketch", F.lit(p)).cast("double")
+    return merged.select(
+        "currency", "period", "period_start", F.kll_sketch_get_n_float("sketch").alias("rates"),
+        percentile(0.05).alias("p05"), percentile(0.5).alias("p50"), percentile(0.95).alias("p95"),
+    )
+
+
 def feed_outages(polls: DataFrame) -> DataFrame:
     """Each longest run of failed polls: its first poll, when it began, when the feed was back, and its length.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratestream.functions.payloads import encode_snapshot, extract_rates, extract_spot, is_json_object, parse_snapshot
-from ratestream.schemas import RATES_MAP
 
 
 def parsed_snapshots(records: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def replayed_messages(records: DataFrame) -> DataFrame:
 def classify_feed_bodies(polls: DataFrame) -> DataFrame:
     """Each feed response as ``timeout``, ``error``, ``rates``, ``spot`` or ``invalid``."""
     body = F.col("body")
-    top = F.from_json(body, RATES_MAP)
+    top = parse_snapshot(body)
     rates = extract_rates(body)
     spot = extract_spot(body)
     kind = (

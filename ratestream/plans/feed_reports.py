@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratestream.operators import conform, messages, ticks
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ratestream.schemas import RAW_TICK
+from ratestream.schemas import RAW_TABLE
 from ratestream.session import run_folder
 from ratestream.sinks.tables import FolderTable
 from ratestream.sources.lake import JSON_OPTIONS
@@ -115,8 +115,8 @@ def spot_quotes_to_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     quotes = ticks.spot_ticks(_polls(spark, folder))
     accepted, rejected = conform.split_raw(quotes.drop("ts"), keep=("poll_id",))
     base = run_folder(spark, "raw")
-    schema = StructType([StructField("poll_id", LongType()), *RAW_TICK.fields])
-    table = FolderTable(spark, f"{base}/raw_ticks", schema)
+    schema = StructType([StructField("poll_id", LongType()), *RAW_TABLE.fields])
+    table = FolderTable(spark, f"{base}/raw_ticks", schema, id_column="id")
     table.append(accepted.select("poll_id", "currency", "rate", "ts"))
     rejected.write.mode("append").options(**JSON_OPTIONS).json(f"{base}/quarantine")
     return table.read().select("poll_id", "currency", "rate", "ts")

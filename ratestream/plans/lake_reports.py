@@ -252,13 +252,13 @@ def lake_to_raw_table(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the rows the table received.
     """
-    from ratestream.schemas import RAW_TICK
+    from ratestream.schemas import RAW_TABLE, RAW_TICK
     from ratestream.sinks.tables import FolderTable
 
     base = run_folder(spark, "raw")
     accepted, rejected = conform.split_raw(_lake(spark, folder))
-    table = FolderTable(spark, f"{base}/raw_ticks", RAW_TICK)
+    table = FolderTable(spark, f"{base}/raw_ticks", RAW_TABLE, id_column="id")
     table.append(accepted)
     rejected.write.mode("append").options(**JSON_OPTIONS).json(f"{base}/quarantine")
-    return table.read()
+    return table.read().select(*RAW_TICK.names)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratestream.operators import market
 from ratestream.plans.oracle import DIR_HOUR, FLOAT_RATE
+from ratestream.session import run_folder
 from ratestream.sources.tables import read_table
 
 
@@ -63,6 +64,55 @@ WHERE r IS NOT NULL AND (NOT isfinite(r) OR r > 2 * day_median OR r < day_median
 """
 
 
+LEVELS = f"""
+levels AS (
+    SELECT currency, {DIR_HOUR} AS h, median(r::DOUBLE) AS level FROM (SELECT *, {FLOAT_RATE} AS r FROM lake_ticks)
+    WHERE currency IS NOT NULL AND isfinite(r) AND r > 0 GROUP BY ALL)"""
+
+
+def currency_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which currencies move together: the correlation of hourly rate changes for every pair."""
+    return market.correlations(read_table(spark, folder, "lake_ticks"))
+
+
+CURRENCY_CORRELATIONS_SQL = f"""
+WITH {LEVELS},
+changes AS (
+    SELECT a.currency, a.h, ln(a.level / b.level) AS change
+    FROM levels a JOIN levels b ON a.currency = b.currency AND a.h = b.h + INTERVAL 1 HOUR)
+SELECT a.currency AS currency_a, b.currency AS currency_b, count(*) AS hours, corr(a.change, b.change) AS correlation
+FROM changes a JOIN changes b ON a.h = b.h AND a.currency < b.currency
+GROUP BY ALL HAVING count(*) >= 24 AND max(abs(a.change)) > 0 AND max(abs(b.change)) > 0
+"""
+
+
+def worst_falls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each currency's worst fall against the dollar: the peak, the low after it, and when it recovered."""
+    return market.worst_falls(read_table(spark, folder, "lake_ticks"))
+
+
+WORST_FALLS_SQL = f"""
+WITH {LEVELS},
+falls AS (
+    SELECT a.currency, a.h AS peak_hour, b.h AS low_hour, a.level AS peak, 1 - a.level / b.level AS fall
+    FROM levels a JOIN levels b ON a.currency = b.currency AND a.h < b.h AND a.level < b.level
+    QUALIFY row_number() OVER (PARTITION BY a.currency ORDER BY fall DESC, b.h, a.h) = 1)
+SELECT currency, peak_hour, low_hour, fall,
+       (SELECT min(h) FROM levels l WHERE l.currency = f.currency AND h > low_hour AND level <= peak) AS recovered_hour
+FROM falls f
+"""
+
+
+def rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each currency's usual range of rates per day, week and month.
+
+    One summary per currency and hour is stored; the periods are made from these, without reading ticks again.
+    """
+    path = run_folder(spark, "hourly-summaries")
+    market.hourly_summaries(read_table(spark, folder, "lake_ticks")).write.parquet(path)
+    return market.period_percentiles(spark.read.parquet(path))
+
+
 def rebase_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot's dollar rates restated against the shekel."""
     return market.rebased_snapshots(read_table(spark, folder, "rate_messages"))

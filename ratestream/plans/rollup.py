@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratestream import DEFAULT_TZ
 from ratestream.functions.clock import local_ntz, ntz
+from ratestream.operators.conform import conform_stats
 from ratestream.operators.ledger import truncate_hour, closed_hours, resolve_mark
 from ratestream.operators.reconcile import first_inserts
 from ratestream.operators.stats import rate_stats
@@ -94,11 +95,37 @@ def rollup_run(
     appended = _frozen(new_rows(stats, stats_table.read(), mark, end))
     stats_table.append(appended.withColumn("insert_date", local_ntz(F.current_timestamp(), tz)))
     # Every hour with lake rows has at least one statistics row.
-    marks = stats.select(F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")).alias("insert_timestamp")).distinct()
-    ledger_table.append(marks)
+    marks = _record_hours(stats, ledger_table)
     return appended, marks
 
 
+def _record_hours(stats: DataFrame, ledger_table) -> DataFrame:
+    """Append the ledger value of every hour in ``stats``, in one file: either all of a run's hours are recorded or none."""
+    marks = stats.select(F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")).alias("insert_timestamp")).distinct()
+    ledger_table.append(marks.coalesce(1))
+    return marks
+
+
+def rollup_to_sql(lake: DataFrame, ledger_table, stats_table, refused_table, now, start=None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Roll up closed hours into the SQL statistics table under its column rules; returns the table.
+
+    Rows that the table would refuse go to ``refused_table``, so one bad code
+    never fails a whole append. Three outputs are written one after the other:
+    accepted rows, refused rows, the ledger. Each of the first two leaves out
+    what an earlier run already wrote for the same hours, and the ledger comes
+    last, so a run that is repeated after a crash at any point completes the
+    outputs without a duplicate.
+    """
+    mark, end = resolve_mark(ledger_table.read(), lake, start), truncate_hour(now)
+    if mark is not None and mark < end:
+        stats = _frozen(conform_stats(rollup_hours(lake, mark, end), tz))
+        for table, rows in ((stats_table, stats.where("accepted")), (refused_table, stats.where("not accepted"))):
+            written = table.read().withColumnRenamed("ts", "hour_start")
+            table.append(_frozen(new_rows(rows, written, mark, end).drop("hour_start", "accepted")))
+        _record_hours(stats, ledger_table)
+    return stats_table.read()
+
+
 def catch_up(
     spark: SparkSession,
     lake: DataFrame,

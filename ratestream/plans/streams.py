@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratestream import DEFAULT_TZ
 from ratestream.plans import defaults
-from ratestream.plans.oracle import FLOAT_RATE
-from ratestream.schemas import LAKE_TICK, RAW_TICK, TOPIC_RECORD
+from ratestream.plans.line_reports import PARSE_TICK_LINES_SQL
+from ratestream.plans.oracle import FLOAT_RATE, REPORT_END
+from ratestream.plans.rollup import rollup_run
+from ratestream.schemas import LAKE_TICK, LATEST_RATE, LEDGER, RAW_TABLE, RAW_TICK, STORED_STATS, TICK_LINE, TOPIC_RECORD
 from ratestream.session import run_folder
-from ratestream.sources.lake import read_lake
+from ratestream.sinks.tables import FolderTable
+from ratestream.sources.lake import read_lake, read_lake_roots
 from ratestream.sources.tables import stream_table
-from ratestream.streaming.ingest import ingest_raw_ticks, ingest_snapshots, run_window_stream
+from ratestream.streaming.ingest import ingest_raw_ticks, ingest_snapshots, ingest_tick_files, run_window_stream
+from ratestream.streaming.latest import keep_latest_rates
 from ratestream.streaming.windows import hourly_stats_stream
 from ratestream.operators.ticks import snapshot_ticks
 
@@ -96,4 +100,69 @@ def topic_to_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     base = run_folder(spark, "topic-to-raw")
     accepted, rejected = ingest_raw_ticks(records, f"{base}/raw_ticks", f"{base}/quarantine", f"{base}/checkpoint")
     _await(accepted, rejected)
-    return spark.read.schema(RAW_TICK).parquet(f"{base}/raw_ticks")
+    return spark.read.schema(RAW_TABLE).parquet(f"{base}/raw_ticks").select(*RAW_TICK.names)
+
+
+def latest_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """A table with each currency's newest rate, kept up to date from the snapshot topic; read it back."""
+    base = run_folder(spark, "latest-rates")
+    table = FolderTable(spark, f"{base}/latest_rates", LATEST_RATE)
+    _await(keep_latest_rates(stream_table(spark, folder, "rate_messages", TOPIC_RECORD), table, f"{base}/checkpoint"))
+    table.spark = spark
+    return table.read().select("currency", "rate", "updated_at")
+
+
+LATEST_RATES_SQL = f"""
+WITH objs AS (SELECT "timestamp" AS ts, "partition" AS p, "offset" AS o, decode(value) AS v FROM rate_messages
+              WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+entries AS (SELECT ts, p, o, e.key AS currency,
+                   CASE WHEN e.type = 'NULL' THEN NULL WHEN e.type = 'VARCHAR' THEN e.value ->> '$'
+                        ELSE CAST(e.value AS VARCHAR) END AS rate
+            FROM objs, json_each(objs.v) e)
+SELECT currency, {FLOAT_RATE} AS rate, ts AS updated_at FROM entries WHERE {FLOAT_RATE} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY currency ORDER BY ts DESC, p DESC, o DESC, {FLOAT_RATE} DESC) = 1
+"""
+
+
+def land_and_roll_up(
+    records: DataFrame, lines: DataFrame, base: str, ledger_table, stats_table, now, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Land topic records and dropped lines in the hourly lake and roll up both together; returns the statistics added.
+
+    Each writer has its own lake root and checkpoint under ``base``, so either
+    can be repeated or restarted without landing anything twice. Records are
+    filed by their broker time, lines by the time their file landed; lines that
+    are not ticks go to ``base/quarantine``. One aggregation covers both roots.
+    """
+    topic = ingest_snapshots(records, f"{base}/lake/topic", f"{base}/checkpoints/topic", tz, arrival="timestamp")
+    files = ingest_tick_files(
+        lines, f"{base}/lake/files", f"{base}/quarantine", f"{base}/checkpoints/files", tz, trigger=None, arrival="file_modified"
+    )
+    _await(topic, *files)
+    spark = records.sparkSession
+    lake = read_lake_roots(spark, [(f"{base}/lake/{writer}", "json", "hive") for writer in ("topic", "files")])
+    added, _ = rollup_run(spark, lake, ledger_table, stats_table, now, tz=tz)
+    return added
+
+
+def feeds_to_hourly_stats(spark: SparkSession, folder: str, now: str = defaults.REPORT_NOW) -> DataFrame:
+    """Hourly statistics per currency over the snapshot topic and the dropped files together."""
+    base = run_folder(spark, "feeds")
+    ledger = FolderTable(spark, f"{base}/progress_log", LEDGER)
+    stats = FolderTable(spark, f"{base}/hour_stats", STORED_STATS, id_column="id")
+    records, lines = stream_table(spark, folder, "rate_messages", TOPIC_RECORD), stream_table(spark, folder, "tick_lines", TICK_LINE)
+    return land_and_roll_up(records, lines, base, ledger, stats, now)
+
+
+FEEDS_TO_HOURLY_STATS_SQL = f"""
+WITH objs AS (SELECT "timestamp" AS ts, decode(value) AS v FROM rate_messages
+              WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+ticks AS (
+    SELECT ts, e.key AS currency,
+           CASE WHEN e.type = 'NULL' THEN NULL WHEN e.type = 'VARCHAR' THEN e.value ->> '$' ELSE CAST(e.value AS VARCHAR) END AS rate
+    FROM objs, json_each(objs.v) e
+    UNION ALL SELECT file_modified, currency, rate FROM ({PARSE_TICK_LINES_SQL}) JOIN tick_lines USING (file_name, line_no))
+SELECT date_trunc('hour', timezone('Asia/Jerusalem', ts)) AS hour_start, currency,
+       avg({FLOAT_RATE}) AS average_rate, min({FLOAT_RATE}) AS min_rate, max({FLOAT_RATE}) AS max_rate
+FROM ticks WHERE date_trunc('hour', timezone('Asia/Jerusalem', ts)) < {REPORT_END} GROUP BY ALL
+"""

@@ -89,3 +89,40 @@ RAW_TICK = StructType(
         StructField("ts", TimestampType()),
     ]
 )
+
+# The raw rates table itself; the table assigns the id.
+RAW_TABLE = StructType([StructField("id", LongType())] + RAW_TICK.fields)
+
+# The newest rate of each currency, with the topic record that gave it.
+LATEST_RATE = StructType(
+    [
+        StructField("currency", StringType()),
+        StructField("rate", FloatType()),
+        StructField("updated_at", TimestampType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+    ]
+)
+
+# The SQL statistics table, whose columns hold 32-bit floats, and the rows it would refuse.
+REFUSED_STATS = StructType(
+    [
+        StructField("currency", StringType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("average_rate", FloatType()),
+        StructField("min_rate", FloatType()),
+        StructField("max_rate", FloatType()),
+        StructField("insert_date", TimestampNTZType()),
+    ]
+)
+SQL_STATS = StructType([StructField("id", LongType())] + REFUSED_STATS.fields)
+
+# Lines of the files in the landing folder.
+TICK_LINE = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("file_modified", TimestampType()),
+        StructField("line_no", IntegerType()),
+        StructField("value", StringType()),
+    ]
+)

@@ -5,7 +5,9 @@ source. ``FolderTable`` keeps the same rows as Parquet in a shared folder, for
 deployments (and tests) without a database: appends add files to the current
 version, and a full rewrite (deduplication, backfill) writes a new version
 beside the old one, which becomes current only once its write has committed.
-Old versions are left in place for the operator to remove.
+A version whose write was cut off is passed over. Of the versions that one
+``FolderTable`` wrote, it keeps the current one and the one before, for readers
+that are still busy; all others are left for the operator to remove.
 """
 
 from __future__ import annotations
@@ -42,13 +44,17 @@ class FolderTable:
         self.schema = schema
         self.defaults = defaults or {}
         self.id_column = id_column
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
-        found = []
-        for d in list_dirs(self.spark, f"{self.path}/v=*"):
-            if path_exists(self.spark, f"{d}/_SUCCESS"):
-                found.append(int(d.rsplit("v=", 1)[1]))
-        return sorted(found)
+        """Numbers of the versions that are complete."""
+        return [v for v in self._started() if path_exists(self.spark, f"{self._version_path(v)}/_SUCCESS")]
+
+    def _started(self) -> list[int]:
+        return sorted(int(d.rsplit("v=", 1)[1]) for d in list_dirs(self.spark, f"{self.path}/v=*"))
+
+    def _new_version(self) -> int:
+        return max(self._started(), default=0) + 1
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version:0{_VERSION_DIGITS}d}"
@@ -80,18 +86,17 @@ class FolderTable:
 
     def append(self, rows: DataFrame) -> None:
         versions = self._versions()
-        version = versions[-1] if versions else 1
+        version = versions[-1] if versions else self._new_version()
         self._conform(rows).write.mode("append").parquet(self._version_path(version))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content; they may be computed from the current version."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        target = self._version_path(nxt)
-        fs, jpath = hadoop_fs(self.spark, target)
-        if fs.exists(jpath):
-            raise RuntimeError(f"an unfinished rewrite is in {target}; remove it before retrying")
-        self._conform(rows).write.parquet(target)
+        version = self._new_version()
+        self._conform(rows).write.parquet(self._version_path(version))
+        self._written.append(version)
+        while len(self._written) > 2:
+            fs, old = hadoop_fs(self.spark, self._version_path(self._written.pop(0)))
+            fs.delete(old, True)
 
 
 class JdbcTable:

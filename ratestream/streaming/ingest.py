@@ -8,7 +8,7 @@ the lake root, or the lake scan would read them as data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from ratestream import DEFAULT_TZ
 from ratestream.functions.clock import hour_keys, local_ntz
 from ratestream.operators.conform import code_ok
 from ratestream.operators.ticks import snapshot_ticks, split_tick_lines
+from ratestream.functions.payloads import parse_snapshot
 from ratestream.functions.rates import float_rate
 from ratestream.schemas import HOUR_KEYS
 from ratestream.sources.files import list_dirs, path_exists
@@ -49,9 +50,13 @@ def _lake_writer(stream: DataFrame, root: str, checkpoint: str, fmt: str, trigge
     return _trigger(writer, trigger)
 
 
-def snapshot_stream_ticks(records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Topic records to lake ticks stamped with the micro-batch's processing time."""
-    ticks = snapshot_ticks(records, keep=()).withColumn("ts", F.current_timestamp())
+def _arrival(column: str | None) -> Column:
+    return F.col(column) if column else F.current_timestamp()
+
+
+def snapshot_stream_ticks(records: DataFrame, tz: str = DEFAULT_TZ, arrival: str | None = None) -> DataFrame:
+    """Topic records to lake ticks stamped with ``arrival``, a column of the records, or else the micro-batch's processing time."""
+    ticks = snapshot_ticks(records, keep=(arrival,) if arrival else ()).withColumn("ts", _arrival(arrival))
     return ticks.select("currency", "rate", "ts", *hour_keys(local_ntz(F.col("ts"), tz)))
 
 
@@ -62,21 +67,23 @@ def ingest_snapshots(
     tz: str = DEFAULT_TZ,
     trigger: str | None = None,
     fmt: str = "json",
+    arrival: str | None = None,
 ) -> StreamingQuery:
     """Stream topic snapshots into the lake, one tick per map entry, filed by local arrival hour.
 
     ``records`` is any stream with a ``value`` column (the Kafka source, or a
     topic archive read as a stream). ``trigger`` is a processing-time
     interval such as ``"30 seconds"``; by default everything available is
-    processed and the query stops.
+    processed and the query stops. ``arrival`` names a column of the records to
+    file them by, such as the broker's ``timestamp``, so that replays agree.
     """
-    return _lake_writer(snapshot_stream_ticks(records, tz), root, checkpoint, fmt, trigger).start()
+    return _lake_writer(snapshot_stream_ticks(records, tz, arrival), root, checkpoint, fmt, trigger).start()
 
 
-def tick_file_stream(lines: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
+def tick_file_stream(lines: DataFrame, tz: str = DEFAULT_TZ, arrival: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Dropped lines to (ticks with ``ingest_ts`` and hour keys, rejected lines with their file)."""
     parsed = split_tick_lines(lines)
-    ticks = parsed.where("is_tick").withColumn("ingest_ts", F.current_timestamp())
+    ticks = parsed.where("is_tick").withColumn("ingest_ts", _arrival(arrival))
     ticks = ticks.select("currency", "rate", "ts", "ingest_ts", *hour_keys(local_ntz(F.col("ingest_ts"), tz)))
     rejects = parsed.where(~F.col("is_tick")).select("file_name", "value")
     return ticks, rejects
@@ -90,14 +97,15 @@ def ingest_tick_files(
     tz: str = DEFAULT_TZ,
     trigger: str | None = "5 seconds",
     fmt: str = "json",
+    arrival: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Stream dropped text files into the lake and their bad lines into a quarantine folder.
 
     Two queries over the same file source, each with its own checkpoint under
     ``checkpoint``, so each sink is exactly-once on its own. Ticks are filed by
-    the local hour of their ingest time, like snapshot ingest.
+    the local hour of their ingest time, like snapshot ingest, or of the column ``arrival``.
     """
-    ticks, rejects = tick_file_stream(lines, tz)
+    ticks, rejects = tick_file_stream(lines, tz, arrival)
     base = checkpoint.rstrip("/")
     tick_query = _lake_writer(ticks, root, f"{base}/ticks", fmt, trigger).start()
     _check_outside(f"{base}/rejects", quarantine)
@@ -114,12 +122,16 @@ def ingest_tick_files(
 def raw_table_stream(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Topic records to (accepted raw-table rows, rejected entries with their rate text).
 
-    ``ts`` of an accepted row is its insert time, as the table's default fills it.
+    ``ts`` of an accepted row is its insert time, as the table's default fills
+    it. Its ``id`` follows from the record's partition and offset and the
+    entry's place in the record, so a replay gives the same ids and no two rows
+    share one (up to 2048 partitions, 4096 entries and 2^40 offsets).
     """
-    entries = snapshot_ticks(records, keep=())
+    entries = records.select("partition", "offset", F.posexplode(parse_snapshot(F.col("value"))).alias("place", "currency", "rate"))
+    number = (F.col("offset") * 2048 + F.col("partition")) * 4096 + F.col("place")
     rate = float_rate(F.col("rate"))
     ok = code_ok(F.col("currency")) & rate.isNotNull()
-    accepted = entries.where(ok).select("currency", rate.alias("rate"), F.current_timestamp().alias("ts"))
+    accepted = entries.where(ok).select(number.alias("id"), "currency", rate.alias("rate"), F.current_timestamp().alias("ts"))
     rejected = entries.where(~ok).select("currency", "rate")
     return accepted, rejected
 
