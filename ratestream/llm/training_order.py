@@ -17,7 +17,10 @@ sequences. Extra columns are ignored.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ratestream.llm.arrays import mix, slices
-from ratestream.llm.bpe_codec import VOCABULARY, encoder, vocabulary_path
+from ratestream.llm.bpe_codec import REMEMBERED, VOCABULARY, Encoder, byte_symbols, vocabulary_path
 from ratestream.llm.tables import documents, stored
 from ratestream.session import run_folder
 
@@ -36,9 +39,50 @@ PER_SHARD = 8192
 ROUNDS = 4
 END = "<|endoftext|>"
 
+# Plain text is ASCII and the accented letters U+00C0 to U+00FF, in UTF-8, without the signs U+00D7 and U+00F7.
+ACCENTED = rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
+PLAIN = re.compile(rb"(?:[\x00-\x7f]+|%s)*" % ACCENTED)
+# What byte-level vocabularies split it into: shortened words, and letters, digits or signs with the blank before them.
+PLAIN_PARTS = re.compile(rb"'(?:[stmd]|re|ve|ll)| ?(?:[A-Za-z]|%s)+| ?[0-9]+| ?[^\sA-Za-z0-9\x80-\xff]+|\s+(?!\S)|\s+" % ACCENTED)
+
 SHARD_SCHEMA = "slot long, n_tokens int, tokens binary, shard long"
 
 
+class PartEncoder(Encoder):
+    """The encoder, which also keeps the ids of the parts that pieces of plain text consist of.
+
+    Many pieces are new only for the comma behind a known word.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.model = self.tokenizer.model
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.parts: dict[bytes, bytes] = {}
+
+    def part(self, part: bytes) -> bytes:
+        if len(self.parts) >= REMEMBERED:
+            self.parts.clear()
+        symbols = part.decode("latin-1").translate(self.symbols)
+        self.parts[part] = ids = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        return ids
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if b"<|" in piece or not PLAIN.fullmatch(piece):  # other scripts, or the string of a special token
+            return super().__missing__(piece)
+        known = self.parts
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[piece] = ids = b"".join([known.get(part) or self.part(part) for part in PLAIN_PARTS.findall(piece)])
+        return ids
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> PartEncoder:
+    """The encoder of a vocabulary file, loaded once in each Python worker."""
+    return PartEncoder(path)
+
+
 def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     """Each number below ``total`` goes to its own place below ``total``."""
     half = np.uint64(max(1, ((total - 1).bit_length() + 1) // 2))
@@ -77,6 +121,7 @@ def sequences(docs: DataFrame, path: str) -> DataFrame:
                 yield rows(rest[: whole * LENGTH], np.full(whole, LENGTH))
                 number, rest = number + whole, rest[whole * LENGTH :]
         codes.clear()
+        codes.parts.clear()
         if len(rest):
             yield rows(np.append(rest, np.full(LENGTH - len(rest), end, "<u2")), np.array([len(rest)]))
 
@@ -95,7 +140,8 @@ def write_training_order(docs: DataFrame, path: str, target: str, key: int = 1)
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(), total, key))
 
-    placed = packed.join(starts, "task").select(slot(F.col("start") + F.col("number")).alias("slot"), "n_tokens", "tokens")
+    # One row for each task that encoded texts, so the sequences stay where they are.
+    placed = packed.join(F.broadcast(starts), "task").select(slot(F.col("start") + F.col("number")).alias("slot"), "n_tokens", "tokens")
     placed = placed.withColumn("shard", F.expr(f"slot div {PER_SHARD}"))
     shards = max(1, -(-total // PER_SHARD))
     placed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(target)

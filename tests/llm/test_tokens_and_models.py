@@ -55,6 +55,24 @@ def test_training_order_places_every_token_once(spark, scratch):
     assert training_order.read_training_order(spark, f"{scratch}/order", total - 2).count() == 2
 
 
+def test_texts_can_be_rebuilt_from_the_training_order(spark, scratch):
+    path = bpe_codec.vocabulary_path(bpe_codec.VOCABULARY)
+    texts = [None, "", "a", "It's \u00c9t\u00e9, 42  times!\n", "\u00d7\u4e2d ", *(f"line {i}, " * i * 37 for i in range(60))]
+    total = training_order.write_training_order(docs(spark, texts).repartition(3), path, f"{scratch}/order", key=5)
+    rows = {r.slot: r.tokens[: 2 * r.n_tokens] for r in training_order.read_training_order(spark, f"{scratch}/order").collect()}
+    slots = training_order.permuted(np.arange(total), total, 5)
+    tokens = np.frombuffer(b"".join(rows[s] for s in slots), "<u2")
+    library = Tokenizer.from_file(path)
+    ends = np.flatnonzero(tokens == library.token_to_id(training_order.END))
+    rebuilt = [library.decode(part[part != tokens[ends[0]]].tolist()) for part in np.split(tokens, ends + 1)[:-1]]
+    assert sorted(rebuilt) == sorted(t or "" for t in texts)
+
+
+def test_an_empty_table_has_no_training_order(spark, scratch):
+    path = bpe_codec.vocabulary_path(bpe_codec.VOCABULARY)
+    assert training_order.write_training_order(docs(spark, []), path, f"{scratch}/order") == 0
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((30, 16))
