@@ -4,9 +4,9 @@ Each set of shingle hashes is cut into ``REGISTERS`` buckets by its leading bits
 and each bucket keeps the number of leading zeros of its least hash and the ten
 bits after them: two bytes a register. Four registers make the key of a band.
 
-Copies (equal sets) are one row from the start. The rest is sorted once by each
-band and the bands after it, in ranges that split even a band that very many
-documents share. A document is compared with the one before it, which has the longest run of
+Copies (equal sets) are one row from the start. In a band of few documents, every two
+are compared. The larger bands are sorted once by the band and the bands after it, in
+ranges that split even a band that very many documents share. There, a document is compared with the one before it, which has the longest run of
 registers in common with it, with the first one of its band in the range, and with
 the least id of its band: three comparisons for each band, not one for every pair.
 With 32 sorted orders, most similar documents meet directly or through documents
@@ -14,7 +14,7 @@ similar to both.
 Agreeing registers, corrected for chance, estimate the similarity and drop pairs
 that are out of question; the others are confirmed on their full sets.
 
-Whatever shares a band but is not in one group after that is compared completely, in
+Whatever shares a larger band but is not in one group after that is compared completely, in
 blocks of bounded size: first on the registers, then, where those agree well enough,
 on the full sets. A block yields a link for each document, not one for each pair.
 
@@ -41,6 +41,7 @@ PERCENT = 75
 REGISTERS = 128
 PER_BAND = 4
 MANTISSA = 10
+FEW = 8  # documents of a band that are all compared at once
 BLOCK = 512  # documents on each side of a complete comparison
 COLUMNS = 4096  # shingles that are counted at a time
 
@@ -193,9 +194,9 @@ def _joined(block: pa.Table) -> pa.Table:
     return pa.table({"a": root[new], "b": root[row[new]]})
 
 
-def _links_across(placed: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between documents (doc_id, n_shingles, bands, root) that share a band but not yet a root, from a complete comparison."""
-    members = placed.select("doc_id", "root", F.posexplode("bands").alias("band", "key"))
+def _links_across(placed: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between documents (doc_id, n_shingles, bands, root) that share one of the bands in ``members`` but not yet a root, from a complete comparison."""
+    members = members.select("doc_id", "band", "key").join(placed.select("doc_id", "root"), "doc_id")
     roots = members.groupBy("band", "key", "root").agg(F.count("*").alias("size"))
     bands = roots.groupBy("band", "key").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size")).where("size > main.size")
     blocks = lambda size: F.ceil(size / BLOCK).cast("int")
@@ -229,13 +230,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = sets.select("doc_id", "bands", F.posexplode("bands").alias("band", "key"))
     order = ["band", "key", "second", "third"]
     members = members.select("band", "key", following(1).alias("second"), following(2).alias("third"), "doc_id")
-    sides = members.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
-    centres = members.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    stars = members.join(centres, ["band", "key"]).select("a", F.col("doc_id").alias("b")).where("a < b")
-    found = components(_links(sides.unionByName(stars).distinct(), sets, docs))
+    sizes = members.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, ["band", "key"]), "shared-bands")
+    few = shared.where(F.col("size") <= FEW).groupBy("band", "key").agg(F.collect_set("doc_id").alias("ids")).select("ids")
+    later = lambda a: F.transform(F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = few.select(F.explode(F.flatten(F.transform("ids", later))).alias("pair")).select("pair.*")
+    many = shared.where(F.col("size") > FEW)
+    sides = many.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
+    stars = many.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b")
+    found = components(_links(pairs.unionByName(sides).unionByName(stars).distinct(), sets, docs))
 
     placed = sets.join(found.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
-    across = _links_across(placed.select("doc_id", "n_shingles", "bands", F.coalesce("component", "doc_id").alias("root")), docs)
+    across = _links_across(placed.select("doc_id", "n_shingles", "bands", F.coalesce("component", "doc_id").alias("root")), many, docs)
     if not across.isEmpty():
         found = components(found.toDF("a", "b").unionByName(across))
 
