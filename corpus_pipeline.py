@@ -2,7 +2,10 @@
 
 Each stage takes the documents that the one before it kept and returns what it
 keeps; results are written between stages, so a lost executor costs one stage's
-work at most.
+work at most. Documents without an id have no place in the corpus and are dropped
+by the line stage; null and empty texts stay, since nothing speaks against them. Each
+stage takes texts of any length, and an empty table stays empty. All columns but the
+text and its length pass through until the last stage, whatever their names.
 """
 
 from __future__ import annotations
@@ -25,9 +28,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without runs of lines that stand earlier; those with nothing left go."""
-    cut = remove_repeated_lines(docs).where("n_removed < n_lines or n_lines = 0").select("doc_id", F.col("text").alias("cut"))
-    return docs.drop("text").join(cut, "doc_id").withColumns({"text": F.col("cut"), "n_chars": F.length("cut").cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    """Documents without runs of lines that stand earlier; those with nothing left go. ``n_chars``, if there, is counted again."""
+    cut = remove_repeated_lines(docs).where("n_removed < n_lines or n_lines = 0").select("doc_id", "text")
+    kept = docs.drop("text").join(cut, "doc_id")
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +47,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with the text they decode to."""
+    """Token ids of each document, with the text they decode to.
+
+    The ids are written before they are decoded, so the same Python workers do
+    both, one after the other, and no second set of workers takes up memory.
+    """
     path = bpe_codec.vocabulary_path(bpe_codec.VOCABULARY)
-    return bpe_codec.decode(bpe_codec.encode(docs, path), path)
+    return bpe_codec.decode(stored(bpe_codec.encode(docs, path), "token-ids"), path)
 
 
 STAGES = [
