@@ -4,17 +4,14 @@ Each set of shingle hashes is cut into ``REGISTERS`` buckets by its leading bits
 and each bucket keeps the number of leading zeros of its least hash and the ten
 bits after them: two bytes a register. Four registers make the key of a band.
 
-Copies (equal sets) are one row from the start. In a band of few documents, every two
-are compared. The larger bands are sorted once by the band and the bands after it, in
-ranges that split even a band that very many documents share. There, a document is compared with the one before it, which has the longest run of
-registers in common with it, with the first one of its band in the range, and with
-the least id of its band: three comparisons for each band, not one for every pair.
-With 32 sorted orders, most similar documents meet directly or through documents
-similar to both.
+Copies (equal sets) are one row from the start. A document is first compared with the
+least id of each of its bands only. In a group of near copies that is the same document
+in most bands, so the number of comparisons follows the number of documents, not the
+size of the groups.
 Agreeing registers, corrected for chance, estimate the similarity and drop pairs
 that are out of question; the others are confirmed on their full sets.
 
-Whatever shares a larger band but is not in one group after that is compared completely, in
+Whatever shares a band but is not in one group after that is compared completely, in
 blocks of bounded size: first on the registers, then, where those agree well enough,
 on the full sets. A block yields a link for each document, not one for each pair.
 
@@ -41,7 +38,6 @@ PERCENT = 75
 REGISTERS = 128
 PER_BAND = 4
 MANTISSA = 10
-FEW = 8  # documents of a band that are all compared at once
 BLOCK = 512  # documents on each side of a complete comparison
 COLUMNS = 4096  # shingles that are counted at a time
 
@@ -94,24 +90,6 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each row with the one before it and with the first one that has its band, from sorted rows."""
-    last = None
-    for batch in batches:
-        band, key, doc = (batch.column(c).to_numpy() for c in ("band", "key", "doc_id"))
-        first = doc
-        if last:
-            band, key, doc, first = (np.append(x, y) for x, y in zip(last, (band, key, doc, first)))
-        same = np.append(False, (band[1:] == band[:-1]) & (key[1:] == key[:-1]))[: len(doc)]
-        first = first[np.maximum.accumulate(np.where(same, 0, np.arange(len(doc))))]
-        if len(doc):
-            last = band[-1], key[-1], doc[-1], first[-1]
-        at = np.flatnonzero(same)
-        sides = np.append(doc[at - 1], first[at]), np.append(doc[at], doc[at])
-        low, high = np.minimum(*sides), np.maximum(*sides)
-        yield pa.record_batch({"a": low[low < high], "b": high[low < high]})
-
-
 def _in_question(agreeing: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Whether the similarity estimated from the share of agreeing registers is not more than five standard errors below the limit."""
     chance, limit = 2.0**-MANTISSA / 2, PERCENT / 100
@@ -195,7 +173,7 @@ def _joined(block: pa.Table) -> pa.Table:
 
 
 def _links_across(placed: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between documents (doc_id, n_shingles, bands, root) that share one of the bands in ``members`` but not yet a root, from a complete comparison."""
+    """Links between documents (doc_id, n_shingles, bands, root) that share one of the bands of ``members`` but not yet a root, from a complete comparison."""
     members = members.select("doc_id", "band", "key").join(placed.select("doc_id", "root"), "doc_id")
     roots = members.groupBy("band", "key", "root").agg(F.count("*").alias("size"))
     bands = roots.groupBy("band", "key").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size")).where("size > main.size")
@@ -226,22 +204,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     sets = stored(sets, "sets")
 
-    following = lambda step: F.col("bands")[(F.col("band") + step) % (REGISTERS // PER_BAND)]
-    members = sets.select("doc_id", "bands", F.posexplode("bands").alias("band", "key"))
-    order = ["band", "key", "second", "third"]
-    members = members.select("band", "key", following(1).alias("second"), following(2).alias("third"), "doc_id")
+    members = sets.select("doc_id", F.posexplode("bands").alias("band", "key"))
     sizes = members.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(sizes, ["band", "key"]), "shared-bands")
-    few = shared.where(F.col("size") <= FEW).groupBy("band", "key").agg(F.collect_set("doc_id").alias("ids")).select("ids")
-    later = lambda a: F.transform(F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))
-    pairs = few.select(F.explode(F.flatten(F.transform("ids", later))).alias("pair")).select("pair.*")
-    many = shared.where(F.col("size") > FEW)
-    sides = many.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
-    stars = many.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b")
-    found = components(_links(pairs.unionByName(sides).unionByName(stars).distinct(), sets, docs))
+    shared = stored(members.join(sizes, ["band", "key"]).select("band", "key", "first", "doc_id"), "shared-bands")
+    stars = shared.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b").distinct()
+    found = components(_links(stars, sets, docs))
 
     placed = sets.join(found.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
-    across = _links_across(placed.select("doc_id", "n_shingles", "bands", F.coalesce("component", "doc_id").alias("root")), many, docs)
+    across = _links_across(placed.select("doc_id", "n_shingles", "bands", F.coalesce("component", "doc_id").alias("root")), shared, docs)
     if not across.isEmpty():
         found = components(found.toDF("a", "b").unionByName(across))
 
