@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratestream.operators import market
+from ratestream.operators.coverage import delivery_audit
 from ratestream.plans.oracle import DIR_HOUR, FLOAT_RATE
 from ratestream.session import run_folder
 from ratestream.sources.tables import read_table
@@ -136,3 +137,34 @@ SELECT arg_min(poll_id, (requested_at, poll_id)) AS first_poll_id, min(requested
        arg_max(next_at, (requested_at, poll_id)) AS back_at, count(*) AS failed_polls
 FROM numbered WHERE NOT works GROUP BY run
 """
+
+
+def hour_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hour, the first stage between the feed and the ledger at which its data went missing."""
+    names = ("feed_polls", "rate_messages", "lake_ticks", "stored_hour_stats", "progress_log")
+    return delivery_audit(*(read_table(spark, folder, name) for name in names))
+
+
+HOUR_DELIVERY_AUDIT_SQL = f"""
+WITH polled AS (
+    SELECT date_trunc('hour', timezone('Asia/Jerusalem', requested_at)) AS h,
+           coalesce(status = 200 AND json_type(body) = 'OBJECT' AND json_type(body, '$.data.rates') = 'OBJECT'
+                    AND len(json_keys(body, '$.data.rates')) > 0, false) AS good
+    FROM (SELECT requested_at, status, CASE WHEN json_valid(body) THEN body END AS body FROM feed_polls)),
+sent AS (
+    SELECT date_trunc('hour', timezone('Asia/Jerusalem', "timestamp")) AS h
+    FROM (SELECT "timestamp", CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v FROM rate_messages)
+    WHERE json_type(v) = 'OBJECT' AND len(json_keys(v)) > 0),
+hours AS (SELECT unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS hour_start FROM polled),
+counted AS (
+    SELECT hour_start, coalesce(p.n, 0)::BIGINT AS polls, coalesce(s.n, 0) AS snapshots, coalesce(l.n, 0) AS lake_rows, coalesce(t.n, 0) AS stored_rows,
+           hour_start IN (SELECT date_trunc('hour', insert_timestamp) - INTERVAL 1 HOUR FROM progress_log WHERE insert_timestamp IS NOT NULL) AS recorded
+    FROM hours
+    LEFT JOIN (SELECT h, count(*) FILTER (good) AS n FROM polled GROUP BY h) p ON p.h = hour_start
+    LEFT JOIN (SELECT h, count(*) AS n FROM sent GROUP BY h) s ON s.h = hour_start
+    LEFT JOIN (SELECT {DIR_HOUR} AS h, count(*) AS n FROM lake_ticks GROUP BY 1) l ON l.h = hour_start
+    LEFT JOIN (SELECT hour_start AS h, count(*) AS n FROM stored_hour_stats GROUP BY 1) t ON t.h = hour_start)
+SELECT *, CASE WHEN polls = 0 THEN 'feed' WHEN snapshots = 0 THEN 'topic' WHEN lake_rows = 0 THEN 'lake'
+               WHEN stored_rows = 0 THEN 'statistics' WHEN NOT recorded THEN 'ledger' END AS missing_at
+FROM counted
+"""

@@ -22,8 +22,9 @@ from ratestream.session import run_folder
 from ratestream.sinks.tables import FolderTable
 from ratestream.sources.lake import read_lake, read_lake_roots
 from ratestream.sources.tables import stream_table
-from ratestream.streaming.ingest import ingest_raw_ticks, ingest_snapshots, ingest_tick_files, run_window_stream
+from ratestream.streaming.ingest import ingest_raw_ticks, ingest_snapshots, ingest_tick_files, lake_writer, run_window_stream
 from ratestream.streaming.latest import keep_latest_rates
+from ratestream.streaming.watch import rate_moves, ticks_sent_once
 from ratestream.streaming.windows import hourly_stats_stream
 from ratestream.operators.ticks import snapshot_ticks
 
@@ -166,3 +167,30 @@ SELECT date_trunc('hour', timezone('Asia/Jerusalem', ts)) AS hour_start, currenc
        avg({FLOAT_RATE}) AS average_rate, min({FLOAT_RATE}) AS min_rate, max({FLOAT_RATE}) AS max_rate
 FROM ticks WHERE date_trunc('hour', timezone('Asia/Jerusalem', ts)) < {REPORT_END} GROUP BY ALL
 """
+
+
+def rate_move_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert each time a currency on the snapshot topic has moved two percent since its last alert."""
+    alerts = rate_moves(stream_table(spark, folder, "rate_messages", TOPIC_RECORD))
+    base = run_folder(spark, "rate-move-alerts")
+    _await(run_window_stream(alerts, f"{base}/alerts", f"{base}/checkpoint"))
+    return spark.read.schema(alerts.schema).parquet(f"{base}/alerts")
+
+
+def land_topic_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot topic streamed into the hourly lake, without messages that the producer's retries sent again."""
+    ticks = ticks_sent_once(stream_table(spark, folder, "rate_messages", TOPIC_RECORD))
+    base = run_folder(spark, "topic-once")
+    _await(lake_writer(ticks, f"{base}/lake", f"{base}/checkpoint", "json", None).start())
+    return read_lake(spark, f"{base}/lake")
+
+
+# Without the rates, since number text may be written differently.
+LAND_TOPIC_ONCE_SQL = """
+WITH sent AS (SELECT *, lag("timestamp") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS before FROM rate_messages),
+objs AS (SELECT "timestamp" AS ts, decode(value) AS v FROM sent
+         WHERE (before IS NULL OR "timestamp" - before > INTERVAL 1 HOUR)
+           AND value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT')
+SELECT e.key AS currency, ts, year(l)::INT AS year, month(l)::INT AS month, day(l)::INT AS day, hour(l)::INT AS hour
+FROM (SELECT *, timezone('Asia/Jerusalem', ts) AS l FROM objs) o, json_each(o.v) e
+"""

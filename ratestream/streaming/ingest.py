@@ -40,7 +40,7 @@ def _check_own_root(spark, root: str) -> None:
         raise ValueError(f"{root} holds rows that were not written by a stream and would no longer be read; use another root")
 
 
-def _lake_writer(stream: DataFrame, root: str, checkpoint: str, fmt: str, trigger: str | None):
+def lake_writer(stream: DataFrame, root: str, checkpoint: str, fmt: str, trigger: str | None):
     _check_outside(checkpoint, root)
     _check_own_root(stream.sparkSession, root)
     writer = stream.writeStream.outputMode("append").format(fmt).partitionBy(*HOUR_KEYS)
@@ -77,7 +77,7 @@ def ingest_snapshots(
     processed and the query stops. ``arrival`` names a column of the records to
     file them by, such as the broker's ``timestamp``, so that replays agree.
     """
-    return _lake_writer(snapshot_stream_ticks(records, tz, arrival), root, checkpoint, fmt, trigger).start()
+    return lake_writer(snapshot_stream_ticks(records, tz, arrival), root, checkpoint, fmt, trigger).start()
 
 
 def tick_file_stream(lines: DataFrame, tz: str = DEFAULT_TZ, arrival: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +107,7 @@ def ingest_tick_files(
     """
     ticks, rejects = tick_file_stream(lines, tz, arrival)
     base = checkpoint.rstrip("/")
-    tick_query = _lake_writer(ticks, root, f"{base}/ticks", fmt, trigger).start()
+    tick_query = lake_writer(ticks, root, f"{base}/ticks", fmt, trigger).start()
     _check_outside(f"{base}/rejects", quarantine)
     reject_writer = (
         rejects.writeStream.outputMode("append")

@@ -19,8 +19,9 @@ from ratestream.sinks.lake import write_lake
 from ratestream.sinks.tables import FolderTable
 from ratestream.sources.lake import hour_folders, read_lake
 from ratestream.sources.topic import topic_archive_stream
-from ratestream.streaming.ingest import ingest_raw_ticks
+from ratestream.streaming.ingest import ingest_raw_ticks, run_window_stream
 from ratestream.streaming.latest import keep_latest_rates
+from ratestream.streaming.watch import first_sent, rate_moves
 from tests.helpers import hour, lake_rows, ticks, utc
 from tests.oracle import assert_matches
 
@@ -77,6 +78,30 @@ def test_both_writers_are_landed_and_rolled_up_once(spark, scratch):
     assert [r.value for r in spark.read.json(f"{scratch}/job/quarantine").collect()] == ["no tick"]
 
 
+def test_the_topic_lands_without_retries(spark, data_dir):
+    landed = streams.land_topic_once(spark, f"{data_dir}/odd").drop("rate")
+    assert_matches(landed, f"{data_dir}/odd", streams.LAND_TOPIC_ONCE_SQL)
+
+
+def test_alerts_and_retries_are_remembered_over_a_restart(spark, scratch):
+    rates = [100, 101, 102.1, 103, 99, 99, 97.1, 97, 200, "junk", 199]
+    records = [record(f'{{"EUR":"{r}","EUR":"1"}}', 7 * i, 0, i) for i, r in enumerate(rates)]
+    base, want = 100.0, []
+    for i, rate in enumerate(rates):
+        rate = 1.0 if rate == "junk" else float(rate)
+        if abs(rate / base - 1) >= 0.02:
+            want.append((i, round(rate, 3), round(base, 3)))
+            base = rate
+    for part in (records[:4], records[4:7], records[7:]):
+        spark.createDataFrame([*part, *part[:1]], TOPIC_RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        for name, rows in (("alerts", rate_moves(topic_archive_stream(spark, f"{scratch}/topic"))), ("sent", first_sent(topic_archive_stream(spark, f"{scratch}/topic")))):
+            run_window_stream(rows, f"{scratch}/{name}", f"{scratch}/{name}-check").awaitTermination()
+    alerts = spark.read.parquet(f"{scratch}/alerts").collect()
+    assert sorted((r.offset, round(r.rate, 3), round(r.base_rate, 3)) for r in alerts) == want
+    # The second 99 came seven minutes after the first.
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/sent").collect()) == [i for i in range(11) if i != 5]
+
+
 class Interrupted(FolderTable):
     """A table whose next append fails, before or after its rows were written."""
 
@@ -160,7 +185,7 @@ def test_a_range_of_hours_opens_only_its_own_folders(spark, scratch):
         assert read_lake(spark, root, layout=layout, to_hour="2023-09-02 00:00:00").count() == 2
 
 
-@pytest.mark.parametrize("name", ["currency_correlations", "worst_falls"])
+@pytest.mark.parametrize("name", ["currency_correlations", "worst_falls", "hour_delivery_audit"])
 def test_market_reports_equal_their_statements(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     assert_matches(getattr(market_reports, name)(spark, folder), folder, getattr(market_reports, f"{name.upper()}_SQL"))
