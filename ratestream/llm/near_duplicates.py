@@ -116,12 +116,18 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["a", "b"]).filter(pa.array(100 * both >= PERCENT * (total - both)))
 
 
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids. While Spark finds the ids small enough to broadcast, no other text is shuffled."""
+    return docs.join(ids.toDF("doc_id"), "doc_id", "left_semi")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) that are similar enough."""
     side = lambda df, column, name: df.select(F.col("doc_id").alias(name), F.col(column).alias(f"{name}_{column}"))
     sizes = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("size"))
     likely = pairs.join(side(sets, "bands", "a").join(sizes, "a"), "a").join(side(sets, "bands", "b"), "b").mapInArrow(_likely, "a long, b long")
     likely = stored(likely, "likely-pairs")
+    docs = _texts(docs, likely.select("a").unionByName(likely.select(F.col("b").alias("a"))))
     return stored(likely.join(side(docs, "text", "a"), "a").join(side(docs, "text", "b"), "b").mapInArrow(_confirmed, "a long, b long"), "links")
 
 
@@ -194,7 +200,7 @@ def _links_across(placed: DataFrame, members: DataFrame, docs: DataFrame) -> Dat
     right = side(members.select(*(F.col(c).alias(c) for c in members.columns)), every("rows"), block("cols"))
     likely = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(_candidates, "part long, row int, col int, doc_id long, root long")
     likely = stored(likely, "likely-members")
-    return stored(likely.join(docs, "doc_id").groupBy(*cell).applyInArrow(_joined, "a long, b long"), "links-across")
+    return stored(likely.join(_texts(docs, likely.select("doc_id")), "doc_id").groupBy(*cell).applyInArrow(_joined, "a long, b long"), "links-across")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
