@@ -40,6 +40,7 @@ PER_BAND = 4
 MANTISSA = 10
 BLOCK = 512  # documents on each side of a complete comparison
 COLUMNS = 4096  # shingles that are counted at a time
+FILTER_BITS = 1 << 26  # that mark the documents whose texts are needed
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest long, bands array<long>"
 
@@ -117,8 +118,18 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids. While Spark finds the ids small enough to broadcast, no other text is shuffled."""
-    return docs.join(ids.toDF("doc_id"), "doc_id", "left_semi")
+    """The documents with these ids and few others, so that hardly any other text is shuffled.
+
+    Each id sets one of ``FILTER_BITS`` bits. The bits are the only rows that are sent to
+    all executors, 8 MB at most; with more ids than bits the filter lets most texts pass.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = ids.toDF("doc_id").select(bit.alias("bit")).select(F.bitmap_bucket_number("bit").alias("bucket"), F.bitmap_bit_position("bit").alias("at"))
+    bits = bits.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits"))
+    placed = docs.withColumn("bucket", F.bitmap_bucket_number(bit)).withColumn("at", F.bitmap_bit_position(bit))
+    byte = F.conv(F.hex(F.substring("bits", F.expr("cast(at div 8 as int) + 1"), F.lit(1))), 16, 10).cast("int")
+    isset = F.expr("cast(at % 8 as int)")
+    return placed.join(F.broadcast(bits), "bucket").where(F.getbit(byte, isset) == 1).select(docs.columns)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
