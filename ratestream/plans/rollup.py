@@ -23,6 +23,7 @@ from ratestream.operators.ledger import truncate_hour, closed_hours, resolve_mar
 from ratestream.operators.reconcile import first_inserts
 from ratestream.operators.stats import rate_stats
 from ratestream.session import checkpoint_root
+from ratestream.sinks.days import DayTable, days_between
 
 KEY = ["hour_start", "currency"]
 STAT_COLUMNS = ["hour_start", "currency", "average_rate", "min_rate", "max_rate"]
@@ -182,6 +183,19 @@ def backfill(lake: DataFrame, stats_table, from_hour, to_hour, tz: str = DEFAULT
     return stats_table.read().select(*STAT_COLUMNS)
 
 
+def backfill_days(lake: DataFrame, stats_table: DayTable, from_hour, to_hour, tz: str = DEFAULT_TZ) -> DataFrame:
+    """As :func:`backfill`, for a table filed by day: only the days of the range are read and written again."""
+    start, end = truncate_hour(from_hour), truncate_hour(to_hour)
+    if start < end:
+        days = days_between(start, end)
+        top = stats_table.read().agg(F.max("id")).first()[0] or 0
+        fresh = rollup_hours(lake, start, end).withColumn("insert_date", local_ntz(F.current_timestamp(), tz))
+        fresh = fresh.withColumn("id", F.monotonically_increasing_id() + F.lit(top + 1))
+        kept = stats_table.read(days).where((F.col("hour_start") < ntz(start)) | (F.col("hour_start") >= ntz(end)))
+        stats_table.replace_days(kept.unionByName(fresh), emptied=days)
+    return stats_table.read().select(*STAT_COLUMNS)
+
+
 def dedupe_table(stats_table) -> DataFrame:
     """Rewrite the statistics table keeping the first insert of each (hour_start, currency)."""
     stats_table.replace(first_inserts(stats_table.read()))
