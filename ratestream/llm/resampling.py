@@ -1,8 +1,9 @@
 """Keeping documents that read like known good ones, by importance resampling.
 
-Two hashed models count words, runs of signs and stutters: one over documents
-labelled good (the target), one over the whole corpus (the raw text); each counts the
-documents that a word occurs in, so one that repeats it does not weigh more. A
+Two hashed models count words, runs of signs, pairs of neighbours among these, and
+stutters: one over documents labelled good (the target), one over the whole corpus (the
+raw text); each counts the documents that a word or pair occurs in, so one that repeats
+it does not weigh more. A
 document's weight is the logarithm of how much likelier the target model makes it.
 Only ratios beyond a factor of e that are statistically sure count, so long clean
 documents do not gather noise, and only where documents labelled bad point the same
@@ -32,8 +33,8 @@ from ratestream.llm.tables import documents
 from ratestream.sources.tables import read_table
 
 LABELLED_ROWS = 40_000  # at most so many labelled documents are used
-BITS = 17  # of a bucket number in each of the two tables
-STUTTER = 16  # of so many words or signs in a row, half are equal to the last but one
+BITS = 18  # of a bucket number in each of the two tables
+STUTTER = 16  # of so many words or signs in a row, half or more are equal to the last but one
 SMOOTHING = 0.5
 ERRORS = 2  # standard errors by which counts must differ
 SHARPNESS = 4  # weights are raised to this power before drawing
@@ -45,7 +46,7 @@ KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two buckets of every different word or run of signs of each text, and how many it has."""
+    """The two buckets of every different word, run of signs and pair of neighbours of each text, and how many it has."""
     data, offsets = utf8(column)
     data = data + np.uint8(32) * ((data >= 65) & (data <= 90))
     kind = KIND[data]
@@ -57,10 +58,14 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word = kind[at] > 0
     at, ends = at[word], ends[word]
     hashes = span_hash(prefix_hash(BYTE_VALUES[data]), at, ends)
-    same = np.append(0, np.cumsum(hashes[2:] == hashes[:-2]))
-    stutter = np.flatnonzero(same[STUTTER:] - same[:-STUTTER] >= STUTTER // 2) + STUTTER + 1
-    hashes[stutter] = mix(np.array([STUTTER], np.uint64))
     text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(np.searchsorted(at, offsets)))
+    inside = text[1:] == text[:-1]
+    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])[inside]
+    same = np.append(0, np.cumsum(hashes[2:] == hashes[:-2]))
+    quarters = (same[STUTTER:] - same[:-STUTTER]) * 4 // STUTTER
+    stutter = np.flatnonzero(quarters >= 2)
+    hashes[stutter + STUTTER + 1] = mix(quarters[stutter].astype(np.uint64))
+    text, hashes = np.append(text, text[1:][inside]), np.append(hashes, pairs)
     found = np.unique(text << np.uint64(2 * BITS) | hashes >> np.uint64(64 - 2 * BITS)).view(np.int64)
     buckets = np.stack([found >> BITS & (1 << BITS) - 1, (found & (1 << BITS) - 1) + (1 << BITS)])
     return buckets, np.bincount(found >> 2 * BITS, minlength=len(offsets) - 1)

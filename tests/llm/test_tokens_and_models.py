@@ -128,7 +128,7 @@ def test_resampling_keeps_clean_documents(spark, data_dir):
     share = lambda rows: rows.join(kept, "doc_id", "left_semi").count() / rows.count()
     assert share(held_out.where("quality = 1 and toxic = 0")) > 0.98
     assert share(held_out.where("toxic = 1")) < 0.35
-    assert share(held_out.where("quality = 0")) < 0.5
+    assert share(held_out.where("quality = 0 and toxic = 0")) < 0.15
     assert resample(table.limit(0), fitted).count() == 0
 
 
