@@ -6,10 +6,14 @@ Each function takes ``(spark, folder)`` and returns a DataFrame; the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratestream.operators import market
 from ratestream.operators.coverage import delivery_audit
+from ratestream.operators.forecast import forecasts
+from ratestream.plans.defaults import REPORT_NOW
 from ratestream.plans.oracle import DIR_HOUR, FLOAT_RATE
 from ratestream.session import run_folder
 from ratestream.sources.tables import read_table
@@ -168,3 +172,8 @@ SELECT *, CASE WHEN polls = 0 THEN 'feed' WHEN snapshots = 0 THEN 'topic' WHEN l
                WHEN stored_rows = 0 THEN 'statistics' WHEN NOT recorded THEN 'ledger' END AS missing_at
 FROM counted
 """
+
+
+def rate_forecasts(spark: SparkSession, folder: str, now: str = REPORT_NOW) -> DataFrame:
+    """Every currency's rate in the next 24 hours with an 80 percent range, and the same forecasts of the week before."""
+    return forecasts(read_table(spark, folder, "lake_ticks"), dt.datetime.fromisoformat(now))
