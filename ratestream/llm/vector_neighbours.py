@@ -10,7 +10,7 @@ evenly in many dimensions are guests almost everywhere, and the work then grows
 the square of the label's size.
 
 Odd input: vectors that are null, zero, or hold null or non-finite components, and
-those with a null label, link with nothing. An empty table gives an empty result.
+those with a null label, link with nothing; vectors of different lengths are never linked. An empty table gives an empty result.
 Extra columns are ignored.
 """
 
@@ -30,6 +30,7 @@ from ratestream.sources.tables import read_table
 COSINE = 0.98
 BLOCK = 2048  # points on each side of a comparison
 MOST_PIVOTS = 20_000
+SLICE = 512  # points that are compared with all pivots at a time
 
 # No linked points are further apart than this; the last term covers rounding.
 REACH = (2 - 2 * COSINE) ** 0.5 + 1e-9
@@ -47,6 +48,7 @@ def points(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.where(F.col("label").isNotNull() & F.col("vector").isNotNull()).where(sound)
+    rows = rows.withColumn("label", F.concat_ws(":", F.size("vector").cast("string"), F.col("label").cast("string")))
     rows = rows.withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
     same = rows.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     same = stored(same, "points")
@@ -56,23 +58,22 @@ def points(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _in_cells(pts: DataFrame) -> DataFrame:
     """(label, cell, home, id, copies, vector): each point in its own cell and in those that may hold points linked to it."""
-    pts = pts.withColumn("label", F.col("label").cast("string"))
     chosen = pts.where(F.pmod(F.xxhash64("id"), F.lit(BLOCK)) == 0).orderBy(F.xxhash64("id")).limit(MOST_PIVOTS).select("label", "vector").toArrow().combine_chunks()
     labels = np.array(chosen["label"].to_pylist(), object)
-    unit = _unit(chosen["vector"].combine_chunks()) if len(labels) else np.zeros((0, 1))
-    pivots = {label: unit[labels == label] for label in set(labels)}
+    pivots = {label: _unit(chosen["vector"].combine_chunks().filter(pa.array(labels == label))) for label in set(labels)}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit, label = _unit(batch.column("vector")), np.array(batch.column("label").to_pylist(), object)
-            for name in set(label):
-                at = np.flatnonzero(label == name)
+            label = np.array(batch.column("label").to_pylist(), object)
+            same = [np.flatnonzero(label == name) for name in set(label)]
+            for at in (rows[i : i + SLICE] for rows in same for i in range(0, len(rows), SLICE)):
                 row, cell, home = np.arange(len(at)), np.zeros(len(at), int), np.ones(len(at), bool)
-                if name in pivots:
-                    near = unit[at] @ pivots[name].T
+                if label[at[0]] in pivots:
+                    centres = pivots[label[at[0]]]
+                    near = _unit(batch.column("vector").take(pa.array(at))) @ centres.T
                     own = near.argmax(axis=1)
-                    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots[name] @ pivots[name].T)) + 1e-6
-                    row, cell = np.nonzero(near[row, own][:, None] - near <= REACH * apart[own] + 1e-9)
+                    apart = np.sqrt(np.maximum(0, 2 - 2 * centres[own] @ centres.T)) + 1e-6
+                    row, cell = np.nonzero(near[row, own][:, None] - near <= REACH * apart + 1e-9)
                     home = cell == own[row]
                 part = batch.take(pa.array(at[row]))
                 yield pa.record_batch({"label": part.column("label"), "cell": cell, "home": home, "id": part.column("id"), "copies": part.column("copies"), "vector": part.column("vector")})

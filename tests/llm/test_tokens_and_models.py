@@ -100,6 +100,12 @@ def test_links_between_tight_groups(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(79, 0)}
 
 
+def test_vectors_of_different_lengths_are_not_linked(spark):
+    rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.01], 1), (2, [1.0, 0.0, 0.0], 1), (3, [1.0], 1), (4, [], 1), (5, [1.0, 0.01, 0.0], 1)]
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 0, 3), (4, 0, 4), (5, 1, 2)}
+
+
 def test_rare_links_in_a_large_label(spark):
     """Made-up vectors spread in all directions, of which 100 have one close neighbour each."""
     rng = np.random.default_rng(6)
