@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratestream.llm.components import components, reached
@@ -28,7 +28,7 @@ from ratestream.llm.tables import stored
 from ratestream.sources.tables import read_table
 
 COSINE = 0.98
-BLOCK = 2048  # points on each side of a comparison
+BLOCK = 4096  # points on each side of a comparison
 MOST_PIVOTS = 20_000
 SLICE = 512  # points that are compared with all pivots at a time
 
@@ -46,10 +46,12 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 def points(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Usable vectors, equal ones as one point (id, label, vector, copies), and the point of every vec_id."""
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
+    # Single-precision vectors travel as they are, in half the space; they are compared in double precision.
+    kind = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
+    rows = embeddings.select("vec_id", "label", F.col("embedding").cast(f"array<{kind}>").alias("vector"))
     rows = rows.where(F.col("label").isNotNull() & F.col("vector").isNotNull()).where(sound)
     rows = rows.withColumn("label", F.concat_ws(":", F.size("vector").cast("string"), F.col("label").cast("string")))
-    rows = rows.withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
+    rows = rows.withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0).cast(kind)))
     same = rows.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     same = stored(same, "points")
     member = rows.join(same, ["label", "vector"]).select("vec_id", "id", "copies")
@@ -78,7 +80,7 @@ def _in_cells(pts: DataFrame) -> DataFrame:
                 part = batch.take(pa.array(at[row]))
                 yield pa.record_batch({"label": part.column("label"), "cell": cell, "home": home, "id": part.column("id"), "copies": part.column("copies"), "vector": part.column("vector")})
 
-    return pts.select("label", "id", "copies", "vector").mapInArrow(deal, "label string, cell long, home boolean, id long, copies long, vector array<double>")
+    return pts.select("label", "id", "copies", "vector").mapInArrow(deal, f"label string, cell long, home boolean, id long, copies long, vector {dict(pts.dtypes)['vector']}")
 
 
 def _compared(a: pa.Table, b: pa.Table) -> pa.Table:
@@ -94,16 +96,29 @@ def _compared(a: pa.Table, b: pa.Table) -> pa.Table:
     return pa.table({"id": np.append(ids[i], others[j]), "links": np.append(linked @ b["copies"].to_numpy()[j], 0 * j), "root": others[j][np.append(row, column)]})
 
 
-def _links(members: DataFrame) -> DataFrame:
-    """(id, links, root) from the comparison of all points of each cell with those at home there, block by block."""
+def _sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All points of each cell and those at home there, dealt out so that every two blocks of them meet once."""
     cell = ["label", "cell"]
-    blocks = members.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = members.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = rows.select(*cell, F.col("block").alias("row"), every.alias("col"), "id", "vector")
+    # Few points are at home in a cell, however many are guests, so guests need few copies.
+    blocks = members.groupBy(*cell).agg(*(F.ceil(n / BLOCK).cast("int").alias(c) for c, n in (("rows", F.count("*")), ("cols", F.count_if("home")))))
+    rows = members.join(blocks.where("cols > 0"), cell)
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    left = rows.select(*cell, block("rows").alias("row"), every("cols").alias("col"), "id", "vector")
     rows = rows.where("home").select(*(F.col(c).alias(c) for c in rows.columns))  # columns of their own for the other side
-    right = rows.select(*cell, every.alias("row"), F.col("block").alias("col"), "id", "copies", "vector")
-    keys = [*cell, "row", "col"]
+    right = rows.select(*cell, every("rows").alias("row"), block("cols").alias("col"), "id", "copies", "vector")
+    return left, right
+
+
+def _links(members: DataFrame) -> DataFrame:
+    """(id, links, root) from the comparison of all points of each cell with those at home there, block by block."""
+    keys = ["label", "cell", "row", "col"]
+    left, right = _sides(members)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_compared, "id long, links long, root long")
 
 

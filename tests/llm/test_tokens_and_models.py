@@ -12,6 +12,7 @@ from ratestream.llm import bpe_codec, token_counts, training_order
 from ratestream.llm.leaked_questions import leaked_questions
 from ratestream.llm.repeated_lines import REPEATED_LINES_SQL, documents_without_repeated_lines
 from ratestream.llm.resampling import resample
+from ratestream.llm import vector_neighbours
 from ratestream.llm.vector_neighbours import linked_vectors
 
 # Made up for the tests: contractions, special tokens, wide blanks, letters that change length or form in lower case.
@@ -119,6 +120,18 @@ def test_rare_links_in_a_large_label(spark):
     assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(i + side, 1, i) for i in linked.tolist() for side in (0, 19_900)}
 
 
+def test_guests_of_a_cell_are_copied_for_the_points_at_home_only(spark, monkeypatch):
+    """Made-up vectors spread in all directions, which are guests in nearly every cell."""
+    monkeypatch.setattr(vector_neighbours, "BLOCK", 16)
+    vectors = np.random.default_rng(7).standard_normal((640, 32)).astype("float32")
+    table = pa.table({"vec_id": np.arange(640), "embedding": pa.array(vectors.tolist(), pa.list_(pa.float32())), "label": np.ones(640, int)})
+    cells = vector_neighbours._in_cells(vector_neighbours.points(spark.createDataFrame(table))[0]).cache()
+    left, right = vector_neighbours._sides(cells)
+    assert cells.count() > 10 * 640
+    assert left.count() < 6 * cells.count() and right.count() < 6 * cells.count()
+    assert dict(left.dtypes)["vector"] == "array<float>"
+
+
 def test_leaks_keep_their_slots_consistent(spark):
     question = "If 12 trains leave the old station every day and 12 trains come back with Anna then how many km do they go in 30 days"
     other = question.replace("12", "45").replace("Anna", "Boris").replace("30", "7")
