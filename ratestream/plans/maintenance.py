@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratestream.schemas import HOUR_KEYS
+from ratestream.sources.files import folder_bytes
 from ratestream.sources.lake import JSON_OPTIONS, read_lake
 
 
-def _rewrite(lake: DataFrame, target: str, fmt: str, max_files: int | None) -> None:
+# Bytes of lake files that one task rewrites, unless a single hour holds more.
+TASK_BYTES = 32 << 20
+
+
+def _rewrite(lake: DataFrame, target: str, fmt: str, max_files: int | None, size: int) -> None:
     if max_files:
         # Rows of one hour go to at most max_files tasks, chosen by a
         # deterministic hash so a retried task rewrites the same rows.
         salt = F.pmod(F.xxhash64(*lake.columns), F.lit(max_files))
-        lake = lake.repartition(*[F.col(k) for k in HOUR_KEYS], salt)
+        # A task sorts its rows by hour, so the number of tasks follows the lake's size.
+        tasks = max(int(lake.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
+        lake = lake.repartition(tasks, *HOUR_KEYS, salt)
     writer = lake.write.mode("errorifexists").partitionBy(*HOUR_KEYS).format(fmt)
     if fmt == "json":
         writer = writer.options(**JSON_OPTIONS)
@@ -41,7 +48,7 @@ def compact_lake(
     hour is written by one task, so the largest hour bounds the task size;
     raise ``max_files`` for lakes with very large hours.
     """
-    _rewrite(read_lake(spark, source, fmt, layout), target, fmt, max_files)
+    _rewrite(read_lake(spark, source, fmt, layout), target, fmt, max_files, folder_bytes(spark, source))
     return read_lake(spark, target, fmt)
 
 
@@ -59,5 +66,5 @@ def convert_lake(
     Converting JSON Lines to Parquet gives columnar, compressed hour files
     that the roll-up reads with column pruning and a vectorized scan.
     """
-    _rewrite(read_lake(spark, source, source_fmt, layout), target, target_fmt, max_files)
+    _rewrite(read_lake(spark, source, source_fmt, layout), target, target_fmt, max_files, folder_bytes(spark, source))
     return read_lake(spark, target, target_fmt)

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ratestream.plans import maintenance
 from ratestream.plans.maintenance import compact_lake, convert_lake
 from ratestream.schemas import HOUR_KEYS
 from ratestream.sinks.lake import write_lake
@@ -103,6 +104,15 @@ def test_compaction_keeps_rows_and_bounds_files(spark, scratch):
             assert len(data_files(dp)) <= 1
 
 
+def test_compaction_takes_more_tasks_for_a_larger_lake(spark, scratch, monkeypatch):
+    write_lake(ticks(spark, [("EUR", str(i), f"2023-06-{1 + i % 20:02d}T{i % 24:02d}:00:00Z") for i in range(240)]), f"{scratch}/src")
+    monkeypatch.setattr(maintenance, "TASK_BYTES", 400)
+    out = compact_lake(spark, f"{scratch}/src", f"{scratch}/dst")
+    assert multiset(out) == multiset(read_lake(spark, f"{scratch}/src"))
+    tasks = {name[:10] for _, _, names in os.walk(f"{scratch}/dst") for name in names if name.startswith("part-")}
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_convert_to_parquet_keeps_rows(spark, scratch):
     rows = [("EUR", "0.5", "2023-06-18T13:00:00.123456Z"), (None, None, None), ("EUR", "0.5", "2023-06-18T13:00:00.123456Z")]
     src = f"{scratch}/src"
