@@ -22,6 +22,9 @@ from ratestream.schemas import HOUR_KEYS
 from ratestream.sources.files import list_dirs, path_exists
 from ratestream.sources.lake import JSON_OPTIONS
 
+# Files that a micro-batch of topic records adds to the folder of an hour at most.
+FILES_PER_HOUR = 2
+
 
 def _check_outside(checkpoint: str, root: str) -> None:
     if checkpoint.rstrip("/").startswith(root.rstrip("/") + "/"):
@@ -50,6 +53,12 @@ def lake_writer(stream: DataFrame, root: str, checkpoint: str, fmt: str, trigger
     return _trigger(writer, trigger)
 
 
+def by_hour(records: DataFrame, time_col: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Records of one local hour together in few tasks, so that a batch over many hours writes at most ``FILES_PER_HOUR`` files to each."""
+    part = F.pmod(F.xxhash64("partition", "offset"), F.lit(FILES_PER_HOUR))
+    return records.repartition(F.date_trunc("hour", local_ntz(F.col(time_col), tz)), part)
+
+
 def _arrival(column: str | None) -> Column:
     return F.col(column) if column else F.current_timestamp()
 

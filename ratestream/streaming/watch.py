@@ -18,9 +18,11 @@ from ratestream import DEFAULT_TZ
 from ratestream.functions.clock import hour_keys, local_ntz
 from ratestream.operators.market import positive
 from ratestream.operators.ticks import snapshot_ticks
+from ratestream.streaming.ingest import by_hour
 from ratestream.streaming.latest import record_rates
 
 ORDER = ["at", "partition", "offset"]
+GROUPS = 1024  # of payloads whose last times are kept together
 
 
 def rate_moves(records: DataFrame, move: float = 0.02) -> DataFrame:
@@ -59,33 +61,38 @@ def first_sent(records: DataFrame, bound_seconds: int = 3600, late: str = "1 day
     payload only the last time is remembered, under its digest, and forgotten
     once the stream is ``late`` past the bound; the topic may deliver records so
     much out of order, and older ones are not read. Records without a payload
-    are left out; they hold no rates.
+    are left out; they hold no rates. Payloads are dealt out to ``GROUPS``
+    groups, each handled at once, since a call for every payload takes far longer
+    than its comparison.
     """
     sent = records.withWatermark("timestamp", late).where("value is not null")
     sent = sent.select("timestamp", F.sha2("value", 256).alias("digest"), F.unix_micros("timestamp").alias("at"), "partition", "offset", "value")
+    sent = sent.withColumn("group", F.pmod(F.xxhash64("digest"), F.lit(GROUPS)))
     bound = bound_seconds * 1_000_000
 
-    def watch(_key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def watch(_key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(batches).sort_values(ORDER)
-        before = rows["at"].shift()
-        if state.exists:
-            before.iloc[0] = state.get[0]
+        rows = pd.concat(batches, ignore_index=True).sort_values(ORDER)
+        digests, times = state.get if state.exists else ("", "")
+        known = pd.Series([int(t) for t in times.split()], index=digests.split(), dtype="int64")
+        before = rows.groupby("digest")["at"].shift()
+        before = before.where(before.notna(), rows["digest"].map(known))
         new = ~(rows["at"] - before <= bound)
-        last = int(rows["at"].iloc[-1])
-        last = max(last, state.get[0]) if state.exists else last
-        state.update((last,))
-        state.setTimeoutTimestamp(max((last + bound) // 1000, state.getCurrentWatermarkMs()) + 1)
+        last = pd.concat([known, rows.groupby("digest")["at"].max()]).groupby(level=0).max()
+        now = state.getCurrentWatermarkMs()
+        last = last[(last + bound) // 1000 >= now]
+        state.update((" ".join(last.index), " ".join(map(str, last))))
+        state.setTimeoutTimestamp(max((int(last.max()) + bound) // 1000 if len(last) else 0, now) + 1)
         yield rows.loc[new, ["at", "partition", "offset", "value"]]
 
     schema = "at long, partition int, offset long, value binary"
-    kept = sent.groupBy("digest").applyInPandasWithState(watch, schema, "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    kept = sent.groupBy("group").applyInPandasWithState(watch, schema, "digests string, times string", "append", GroupStateTimeout.EventTimeTimeout)
     return kept.select("partition", "offset", F.timestamp_micros("at").alias("timestamp"), "value")
 
 
 def ticks_sent_once(records: DataFrame, tz: str = DEFAULT_TZ, bound_seconds: int = 3600) -> DataFrame:
     """Lake ticks of topic records, without those of the producer's retries, filed by the records' time."""
-    ticks = snapshot_ticks(first_sent(records, bound_seconds), keep=("timestamp",)).withColumnRenamed("timestamp", "ts")
+    ticks = snapshot_ticks(by_hour(first_sent(records, bound_seconds), "timestamp", tz), keep=("timestamp",)).withColumnRenamed("timestamp", "ts")
     return ticks.select("currency", "rate", "ts", *hour_keys(local_ntz(F.col("ts"), tz)))

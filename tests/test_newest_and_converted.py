@@ -19,9 +19,9 @@ from ratestream.sinks.lake import write_lake
 from ratestream.sinks.tables import FolderTable
 from ratestream.sources.lake import hour_folders, read_lake
 from ratestream.sources.topic import topic_archive_stream
-from ratestream.streaming.ingest import ingest_raw_ticks, run_window_stream
+from ratestream.streaming.ingest import ingest_raw_ticks, lake_writer, run_window_stream
 from ratestream.streaming.latest import keep_latest_rates
-from ratestream.streaming.watch import first_sent, rate_moves
+from ratestream.streaming.watch import first_sent, rate_moves, ticks_sent_once
 from tests.helpers import hour, lake_rows, ticks, utc
 from tests.oracle import assert_matches
 
@@ -102,6 +102,21 @@ def test_alerts_and_retries_are_remembered_over_a_restart(spark, scratch):
     assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/sent").collect()) == [i for i in range(11) if i != 5]
 
 
+def test_a_batch_adds_few_files_to_an_hour(spark, scratch):
+    records = [record(f'{{"EUR":"{i}"}}', i, 0, i) for i in range(120)]
+    spark.createDataFrame(records, TOPIC_RECORD).coalesce(1).write.parquet(f"{scratch}/topic")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        ticks_once = ticks_sent_once(topic_archive_stream(spark, f"{scratch}/topic"))
+        lake_writer(ticks_once, f"{scratch}/lake", f"{scratch}/check", "json", None).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = [sum(name.endswith(".json") for name in names) for path, _, names in os.walk(f"{scratch}/lake") if "hour=" in path]
+    assert len(files) == 2 and max(files) <= 2
+    assert sorted(int(r.rate) for r in read_lake(spark, f"{scratch}/lake").collect()) == list(range(120))
+
+
 class Interrupted(FolderTable):
     """A table whose next append fails, before or after its rows were written."""
 
