@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratestream.schemas import TOPIC_RECORD
-from ratestream.sources.files import ANY_AGE
+from ratestream.sources.files import ANY_AGE, list_folders_together
 
 RECORD_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -75,6 +75,7 @@ def read_drop_folder(spark: SparkSession, folder: str, stream: bool = False, fil
     reader = spark.readStream.options(**ANY_AGE) if stream else spark.read
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    list_folders_together(spark)
     lines = reader.format("text").option("lineSep", "\n").load(folder)
     line = F.regexp_replace("value", "\r$", "")
     return lines.select(F.col("_metadata.file_path").alias("file_name"), line.alias("value"))

@@ -18,7 +18,7 @@ from ratestream.schemas import LATEST_RATE, LEDGER, RAW_TABLE, REFUSED_STATS, SQ
 from ratestream.sinks.lake import write_lake
 from ratestream.sinks.tables import FolderTable
 from ratestream.sources.lake import hour_folders, read_lake
-from ratestream.sources.topic import topic_archive_stream
+from ratestream.sources.topic import read_drop_folder, topic_archive_stream
 from ratestream.streaming.ingest import ingest_raw_ticks, lake_writer, run_window_stream
 from ratestream.streaming.latest import keep_latest_rates
 from ratestream.streaming.watch import first_sent, rate_moves, ticks_sent_once
@@ -117,6 +117,21 @@ def test_a_batch_adds_few_files_to_an_hour(spark, scratch):
     assert sorted(int(r.rate) for r in read_lake(spark, f"{scratch}/lake").collect()) == list(range(120))
 
 
+def test_many_landing_folders_are_listed_in_few_tasks(spark, scratch):
+    for i in range(60):
+        os.makedirs(f"{scratch}/landing/{i}")
+        with open(f"{scratch}/landing/{i}/ticks.csv", "w") as file:
+            file.write(f"EUR,{i},2023-06-18 13:00:00")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000")
+    spark.sparkContext.setJobGroup("listing", "list the landing folder")
+    lines = read_drop_folder(spark, f"{scratch}/landing/*", stream=True)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 4 * spark.sparkContext.defaultParallelism for s in stages)
+    run_window_stream(lines, f"{scratch}/out", f"{scratch}/check").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 60
+
+
 class Interrupted(FolderTable):
     """A table whose next append fails, before or after its rows were written."""
 
