@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratestream.llm.arrays import BYTE_VALUES, SPACE, mix, prefix_hash, slices, span_hash, utf8
-from ratestream.llm.tables import documents
+from ratestream.llm.tables import documents, stored
 from ratestream.sources.tables import read_table
 
 LABELLED_ROWS = 40_000  # at most so many labelled documents are used
@@ -63,7 +63,7 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])[inside]
     same = np.append(0, np.cumsum(hashes[2:] == hashes[:-2]))
     quarters = (same[STUTTER:] - same[:-STUTTER]) * 4 // STUTTER
-    stutter = np.flatnonzero(quarters >= 2)
+    stutter = np.flatnonzero((quarters >= 2) & (text[STUTTER + 1 :] == text[: -STUTTER - 1]))
     hashes[stutter + STUTTER + 1] = mix(quarters[stutter].astype(np.uint64))
     text, hashes = np.append(text, text[1:][inside]), np.append(hashes, pairs)
     found = np.unique(text << np.uint64(2 * BITS) | hashes >> np.uint64(64 - 2 * BITS)).view(np.int64)
@@ -115,7 +115,8 @@ def with_log_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
             sums.append(np.diff(np.append(0, np.cumsum(milder))[np.append(0, np.cumsum(sizes))]).round(4))
         return pa.array(np.concatenate(sums))
 
-    return docs.withColumn("log_weight", weight("text"))
+    # Filters stay above a nondeterministic column, so one on the weight does not read the text a second time.
+    return docs.withColumn("log_weight", weight.asNondeterministic()("text"))
 
 
 def resample(docs: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
@@ -124,10 +125,11 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     key = SHARPNESS * F.least("log_weight", F.lit(0.0)) - F.log(-F.log(uniform))
     share = F.avg((F.col("log_weight") >= AGAINST).cast("double"))
-    total, stay = weighted.agg(F.count("*"), share).first()
+    weights = stored(weighted.select("doc_id", "log_weight"), "log-weights")
+    total, stay = weights.agg(F.count("*"), share).first()
     if not total or stay == 1:
         return weighted
-    least = weighted.agg(F.percentile_approx(key, 1 - stay, 100_000)).first()[0]
+    least = weights.agg(F.percentile_approx(key, 1 - stay, 100_000)).first()[0]
     return weighted.where(key >= least)
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ratestream.llm import bpe_codec, token_counts, training_order
+from ratestream.llm import bpe_codec, resampling, token_counts, training_order
 from ratestream.llm.leaked_questions import leaked_questions
 from ratestream.llm.repeated_lines import REPEATED_LINES_SQL, documents_without_repeated_lines
 from ratestream.llm.resampling import resample
@@ -151,6 +151,31 @@ def test_resampling_keeps_clean_documents(spark, data_dir):
     assert resample(table.limit(0), fitted).count() == 0
 
 
+def test_features_of_a_text_do_not_depend_on_its_neighbours():
+    # Made up for the test: a text that stutters to its end, before one that does not.
+    texts = pa.array(["so it is " + "ha, " * 40, "A plain text follows.", None, "No, no."])
+    buckets, sizes = resampling.features(texts)
+    alone = [resampling.features(texts.slice(i, 1))[0] for i in range(len(texts))]
+    assert np.array_equal(buckets, np.concatenate(alone, axis=1)) and sizes.tolist() == [b.shape[1] for b in alone]
+
+
+def test_resampling_reads_each_text_three_times(spark, monkeypatch):
+    """Once for the models, once for the weights to draw by, and once for the documents that stay."""
+    read, features = spark.sparkContext.accumulator(0), resampling.features
+
+    def counted(column):
+        read.add(len(column))
+        return features(column)
+
+    monkeypatch.setattr(resampling, "features", counted)
+    # Made up for the test: good texts, and bad ones that repeat a phrase of their own.
+    table = docs(spark, [f"a calm river runs past house {i}" if i % 3 else f"buy cheap pills now {i}" for i in range(300)])
+    labels = table.selectExpr("doc_id", "int(doc_id % 3 > 0) as quality", "0 as toxic")
+    kept = resample(table, labels).select("doc_id", "log_weight").collect()
+    assert 150 < len(kept) < 300
+    assert read.value == 3 * 300
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_lines_agree_with_sql(spark, data_dir, folder):
     db = duckdb.connect()
