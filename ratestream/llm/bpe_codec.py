@@ -3,9 +3,11 @@
 A merge of two tokens gives a token of the vocabulary, so two neighbouring bytes
 that stand in no token are always a border between tokens. Texts are cut at such
 borders, the pieces are encoded independently, most of them from memory, and the
-results are put together. The vocabulary's split pattern looks ahead across white
-space only, so of these borders the ones before white space are used: there, it
-splits a piece as it splits the text.
+results are put together. Of these borders, those before white space and those
+between a letter or digit and a sign are used: there, the vocabulary's split pattern
+splits a piece as it splits the text, since it looks ahead across white space only.
+So a word is the same piece whatever sign follows it. An apostrophe stays with the
+word before it, as it may begin a shortened word.
 
 Odd input: a null text counts as empty and has no tokens; strings of special
 tokens inside a text become those tokens, as the tokenizer's default is. Extra
@@ -31,6 +33,13 @@ from ratestream.llm.tables import documents
 VOCABULARY = "byte_bpe_50k.json"
 REMEMBERED = 400_000
 REMEMBERED_BYTES = 48
+NO_TEXT = 0xFF  # a byte that UTF-8 never uses
+
+# Signs in ASCII but for the apostrophe, and the bytes of letters, digits and all characters beyond ASCII.
+SIGN = np.zeros(256, bool)
+SIGN[[*range(0x21, 0x27), *range(0x28, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+LETTER = np.zeros(256, bool)
+LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 # White space beyond ASCII, in UTF-8: U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -71,7 +80,7 @@ class Encoder(dict):
         for token in tokens:
             pair = np.frombuffer(token, np.uint8)
             joined[pair[:-1], pair[1:]] = True
-        self.border = ~joined & ~SPACE[:, None] & SPACE[None, :]
+        self.border = ~joined & (~SPACE[:, None] & SPACE[None, :] | LETTER[:, None] & SIGN[None, :])
 
     def __missing__(self, piece: bytes) -> bytes:
         ids = np.array(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids, "<u4").tobytes()
@@ -92,8 +101,10 @@ class Encoder(dict):
         cut[offsets] = True
         at = np.flatnonzero(cut)
         first = np.searchsorted(at, offsets).tolist()
-        at = at.tolist()
-        ids = [self[text[i:j]] for i, j in zip(at, at[1:])]
+        pieces = np.insert(data, at[1:-1], NO_TEXT).tobytes().split(bytes([NO_TEXT]))
+        if len(pieces) != max(1, len(at) - 1):
+            raise ValueError("a text is not valid UTF-8")
+        ids = list(map(self.__getitem__, pieces))
         return [b"".join(ids[i:j]) for i, j in zip(first, first[1:])]
 
 

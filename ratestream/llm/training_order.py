@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,6 +42,7 @@ END = "<|endoftext|>"
 
 # Plain text is ASCII and the accented letters U+00C0 to U+00FF, in UTF-8, without the signs U+00D7 and U+00F7.
 ACCENTED = rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
+WORD = re.compile(rb" ?(?:[A-Za-z]+|%s)+" % ACCENTED)
 PLAIN = re.compile(rb"(?:[\x00-\x7f]+|%s)*" % ACCENTED)
 # What byte-level vocabularies split it into: shortened words, and letters, digits or signs with the blank before them.
 PLAIN_PARTS = re.compile(rb"'(?:[stmd]|re|ve|ll)| ?(?:[A-Za-z]|%s)+| ?[0-9]+| ?[^\sA-Za-z0-9\x80-\xff]+|\s+(?!\S)|\s+" % ACCENTED)
@@ -49,31 +51,37 @@ SHARD_SCHEMA = "slot long, n_tokens int, tokens binary, shard long"
 
 
 class PartEncoder(Encoder):
-    """The encoder, which also keeps the ids of the parts that pieces of plain text consist of.
+    """The encoder, which splits new pieces of plain text itself and also keeps the ids of their parts.
 
-    Many pieces are new only for the comma behind a known word.
+    Most new pieces are single words, which need no splitting.
     """
 
     def __init__(self, path: str):
         super().__init__(path)
         self.model = self.tokenizer.model
-        self.symbols = dict(enumerate(byte_symbols()))
+        self.symbols = "".join(byte_symbols())
         self.parts: dict[bytes, bytes] = {}
 
+    def tokens(self, part: bytes) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(charmap_decode(part, "strict", self.symbols)[0])]).tobytes()
+
     def part(self, part: bytes) -> bytes:
         if len(self.parts) >= REMEMBERED:
             self.parts.clear()
-        symbols = part.decode("latin-1").translate(self.symbols)
-        self.parts[part] = ids = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        self.parts[part] = ids = self.tokens(part)
         return ids
 
     def __missing__(self, piece: bytes) -> bytes:
-        if b"<|" in piece or not PLAIN.fullmatch(piece):  # other scripts, or the string of a special token
+        if WORD.fullmatch(piece):
+            ids = self.tokens(piece)
+        elif b"<|" in piece or not PLAIN.fullmatch(piece):  # other scripts, or the string of a special token
             return super().__missing__(piece)
-        known = self.parts
+        else:
+            known = self.parts
+            ids = b"".join([known.get(part) or self.part(part) for part in PLAIN_PARTS.findall(piece)])
         if len(self) >= REMEMBERED:
             self.clear()
-        self[piece] = ids = b"".join([known.get(part) or self.part(part) for part in PLAIN_PARTS.findall(piece)])
+        self[piece] = ids
         return ids
 
 

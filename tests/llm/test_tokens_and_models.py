@@ -32,6 +32,23 @@ def test_codec_agrees_with_the_library(spark):
         assert row.text == library.decode(ids, skip_special_tokens=False) == (TEXTS[row.doc_id] or "")
 
 
+@pytest.mark.parametrize("encoder", [bpe_codec.Encoder, training_order.PartEncoder])
+def test_signs_beside_letters_agree_with_the_library(encoder):
+    """Made-up texts of letters, signs, blanks and parts of shortened words in random order."""
+    parts = ["a", "the", "S", "\u00e9", "\u00d7", "\u4e2d", "\U0001f389", "7", "'", "'s", "'ll", ",", ".", "$$", "|", "<|endoftext|>", "<|", " ", "  ", "\n", "\u3000", "\u00a0", "\x1f"]
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(5000)]
+    codes = encoder(bpe_codec.vocabulary_path(bpe_codec.VOCABULARY))
+    for text, ids in zip(texts, codes.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == codes.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows():
+    codes = training_order.PartEncoder(bpe_codec.vocabulary_path(bpe_codec.VOCABULARY))
+    codes.encode(pa.array([" word word, word. word! word", " word; word"]))
+    assert set(codes) == {b" word", b",", b".", b"!", b";"}
+
+
 def test_prefix_counts_agree_with_the_library(spark):
     path = bpe_codec.vocabulary_path(token_counts.VOCABULARY)
     library = Tokenizer.from_file(path)
